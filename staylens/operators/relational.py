@@ -39,13 +39,16 @@ def listing_dim(listings: DataFrame, *attrs: str, key: str = "listing_id") -> Da
 def latest_listing(listings: DataFrame, *attrs: str, key: str = "listing_id") -> DataFrame:
     """One row per valid listing id, taken from its latest ``last_scraped`` row.
 
-    ``max_by`` over a struct keeps the attributes of one row together; the
-    aggregate is partial on the map side, so a listing present in many city
-    dumps never gathers its rows in one place.
+    Ties on ``last_scraped`` go to the largest ``listing_url`` and then
+    ``scrape_id``, so the choice is repeatable.  ``max_by`` over a struct
+    keeps the attributes of one row together; the aggregate is partial on
+    the map side, so a listing present in many city dumps never gathers its
+    rows in one place.
     """
-    picked = F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col("last_scraped"))
+    latest = F.struct(F.coalesce(F.col("last_scraped"), F.lit("")), F.col("listing_url"), F.col("scrape_id"))
+    picked = F.max_by(F.struct(*[F.col(a) for a in attrs]), latest)
     return (listings
-            .select(digit_id("id").alias(key), "last_scraped", *attrs)
+            .select(digit_id("id").alias(key), "last_scraped", "listing_url", "scrape_id", *attrs)
             .where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(picked.alias("_row"))

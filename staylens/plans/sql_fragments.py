@@ -30,8 +30,9 @@ def month_no_of(col: str) -> str:
     return f"(CASE WHEN {real_day(col)} THEN CAST(substr({col}, 6, 2) AS INTEGER) END)"
 
 
-# Latest listings row per valid id (ties broken arbitrarily, as the reports allow).
+# Latest listings row per valid id; ties go to the largest listing_url, then scrape_id.
 LATEST_LISTINGS = (
     "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY listing_id "
-    "ORDER BY coalesce(last_scraped, '') DESC) AS rn FROM " + VALID_LISTINGS + ") WHERE rn = 1)"
+    "ORDER BY coalesce(last_scraped, '') DESC, listing_url DESC, scrape_id DESC) AS rn FROM "
+    + VALID_LISTINGS + ") WHERE rn = 1)"
 )

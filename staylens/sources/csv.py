@@ -24,10 +24,6 @@ WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CORRUPT = "_corrupt_record"
 
-# Declared layouts of the dumps, by table.
-REVIEWS_SCHEMA = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
-CALENDAR_SCHEMA = "listing_id bigint, date string, available string, price string"
-
 
 def _as_struct(schema: str | T.StructType) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

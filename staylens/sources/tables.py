@@ -12,6 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("listings", "reviews", "calendar", "review_feed", "calendar_feed")
 
+# Declared layouts of the landed tables (the listings dump keeps its 39
+# columns in dump order: zero-based position 21 is city, 27 is room_type).
+LISTINGS_SCHEMA = (
+    "id string, listing_url string, scrape_id bigint, last_scraped string, name string, "
+    "summary string, space string, description string, experiences_offered string, "
+    "neighborhood_overview string, notes string, transit string, host_id bigint, host_name string, "
+    "host_since string, host_location string, host_response_rate string, host_is_superhost string, "
+    "street string, neighbourhood string, neighbourhood_cleansed string, city string, state string, "
+    "zipcode string, latitude double, longitude double, property_type string, room_type string, "
+    "accommodates int, bedrooms int, beds int, amenities string, price string, weekly_price string, "
+    "monthly_price string, security_deposit string, extra_people string, number_of_reviews int, "
+    "review_scores_rating int"
+)
+REVIEWS_SCHEMA = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
+CALENDAR_SCHEMA = "listing_id bigint, date string, available string, price string"
+FEED_SCHEMA = "msg_id bigint, ingest_ts timestamp, payload string"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
