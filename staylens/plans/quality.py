@@ -126,6 +126,13 @@ def reviews_with_fallback(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         F.when(found, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("weight"))
 
 
+def room_type_codes(coded: DataFrame, code: str = "code") -> DataFrame:
+    """Numeric room type codes with their labels (other codes give NULL)."""
+    from staylens.functions.labels import decode_room_type
+
+    return coded.select("id", code, decode_room_type(code).alias("label"))
+
+
 def sample_reviews(reviews: DataFrame, percent: float = 5, seed: int = 42) -> DataFrame:
     """A repeatable sample of reviews keyed by review id."""
     return sample_rows(reviews, "id", percent, seed)
