@@ -184,6 +184,9 @@ def approx_word_frequency_top(reviews: DataFrame, top: int = 100, counters: int
     """
     summary = raw_token_stream(reviews).mapInPandas(
         _partition_heavy_hitters(counters), "word string, c long, floor long")
+    # The summaries (at most ``counters`` rows per task) are materialized once
+    # in the checkpoint folder, so the data is tokenized in a single pass.
+    summary = summary.checkpoint(eager=True)
     all_floors = summary.where(F.col("word").isNull()).agg(F.sum("floor")).scalar()
     per_word = (summary.where(F.col("word").isNotNull()).groupBy("word")
                 .agg(F.sum("c").alias("c"), F.sum("floor").alias("f")))
