@@ -22,52 +22,77 @@ from pyspark.sql import functions as F
 REVIEW_FIELDS = ("listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments")
 CALENDAR_FIELDS = ("listing_id", "date", "available", "price")
 
-# Leading/trailing JSON white space around the single top-level object.
-_OBJECT_TEXT = r"\A[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# JSON white space, allowed around the top-level object.
+_JSON_BLANKS = " \t\n\r"
 
 
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _kind(v: Column, name: str) -> Column:
+def _kind_of(name: str) -> Column:
     """Variant type name of a field: BIGINT, STRING, DECIMAL(p,s), VOID (null), NULL if absent."""
-    return F.schema_of_variant(_field(v, name))
+    return F.schema_of_variant(_field(F.col("_v"), name))
 
 
-def _integer(v: Column, name: str) -> Column:
-    return F.when(_kind(v, name) == F.lit("BIGINT"), F.try_variant_get(v, f"$.{name}", "bigint"))
+def _parse(feed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Parse every payload once and read the type of each field once.
 
+    Later projections refer to these columns, so the JSON work is not
+    repeated per output column.  A payload is one object when it parses and
+    its text starts with ``{`` and ends with ``}`` (an array or a bare value
+    cannot).
+    """
+    parsed = feed.select("msg_id", "ingest_ts", "payload", F.try_parse_json("payload").alias("_v"))
+    return parsed.select(
+        "*",
+        (F.col("_v").isNotNull() & _braced(F.col("payload"))).alias("_object"),
+        *[_kind_of(f).alias(f"_k_{f}") for f in fields])
 
-def _text_only(v: Column, name: str) -> Column:
-    """The field when it is a JSON string, else NULL."""
-    return F.when(_kind(v, name) == F.lit("STRING"), F.try_variant_get(v, f"$.{name}", "string"))
 
+def _braced(payload: Column) -> Column:
+    text = F.btrim(payload, F.lit(_JSON_BLANKS))
+    return text.startswith("{") & text.endswith("}")
 
-def _as_text(v: Column, name: str) -> Column:
-    """The field as text: strings as sent, other scalars as their JSON text."""
-    return F.try_variant_get(v, f"$.{name}", "string")
+
+def _kind(name: str) -> Column:
+    return F.col(f"_k_{name}")
+
+
+def _present(name: str) -> Column:
+    return _kind(name).isNotNull() & (_kind(name) != F.lit("VOID"))
+
+
+def _integer(name: str) -> Column:
+    return F.when(_kind(name) == F.lit("BIGINT"), F.try_variant_get(F.col("_v"), f"$.{name}", "bigint"))
 
 
-def _present(v: Column, name: str) -> Column:
-    kind = _kind(v, name)
-    return kind.isNotNull() & (kind != F.lit("VOID"))
+def _text_only(name: str) -> Column:
+    """The field when it is a JSON string, else NULL."""
+    return F.when(_kind(name) == F.lit("STRING"), F.try_variant_get(F.col("_v"), f"$.{name}", "string"))
+
 
+def _as_text(name: str) -> Column:
+    """The field as text: strings as sent, other scalars as their JSON text."""
+    return F.when(_present(name), F.try_variant_get(F.col("_v"), f"$.{name}", "string"))
 
-def _verdict(payload: Column, v: Column, required: tuple[str, ...]) -> Column:
-    is_object = (payload.rlike(_OBJECT_TEXT) & F.schema_of_variant(v).startswith("OBJECT")) \
-        .eqNullSafe(F.lit(True))
-    reason = (F.when(~is_object, F.lit("not_json"))
-              .when(~_present(v, "listing_id"), F.lit("no_listing_id"))
-              .when(_kind(v, "listing_id") != F.lit("BIGINT"), F.lit("bad_listing_id")))
+
+def _verdict(required: tuple[str, ...]) -> Column:
+    reason = (F.when(~F.col("_object"), F.lit("not_json"))
+              .when(~_present("listing_id"), F.lit("no_listing_id"))
+              .when(_kind("listing_id") != F.lit("BIGINT"), F.lit("bad_listing_id")))
     if required:
-        present = _present(v, required[0])
+        present = _present(required[0])
         for name in required[1:]:
-            present = present & _present(v, name)
+            present = present & _present(name)
         reason = reason.when(~present, F.lit("missing_field"))
     return reason
 
 
+def _with_verdict(parsed: DataFrame, required: tuple[str, ...]) -> DataFrame:
+    return parsed.withColumn("reason", _verdict(required)).withColumn("ok", F.col("reason").isNull())
+
+
 def decode_review_messages(feed: DataFrame) -> DataFrame:
     """Review feed rows with ``ok``, ``reason`` and typed review fields.
 
@@ -76,18 +101,16 @@ def decode_review_messages(feed: DataFrame) -> DataFrame:
     when they are JSON integers.  Rejected rows keep ``payload`` and have
     NULL decoded fields.
     """
-    parsed = feed.select("msg_id", "ingest_ts", "payload", F.try_parse_json("payload").alias("_v"))
-    v = F.col("_v")
-    reason = _verdict(F.col("payload"), v, ())
-    ok = reason.isNull()
-    return parsed.select(
-        "msg_id", "ingest_ts", ok.alias("ok"), reason.alias("reason"),
-        F.when(ok, _integer(v, "listing_id")).alias("listing_id"),
-        F.when(ok, _integer(v, "id")).alias("id"),
-        F.when(ok, _text_only(v, "date")).alias("date"),
-        F.when(ok, _integer(v, "reviewer_id")).alias("reviewer_id"),
-        F.when(ok, _text_only(v, "reviewer_name")).alias("reviewer_name"),
-        F.when(ok, _text_only(v, "comments")).alias("comments"),
+    checked = _with_verdict(_parse(feed, REVIEW_FIELDS), ())
+    ok = F.col("ok")
+    return checked.select(
+        "msg_id", "ingest_ts", "ok", "reason",
+        F.when(ok, _integer("listing_id")).alias("listing_id"),
+        F.when(ok, _integer("id")).alias("id"),
+        F.when(ok, _text_only("date")).alias("date"),
+        F.when(ok, _integer("reviewer_id")).alias("reviewer_id"),
+        F.when(ok, _text_only("reviewer_name")).alias("reviewer_name"),
+        F.when(ok, _text_only("comments")).alias("comments"),
         "payload")
 
 
@@ -97,14 +120,12 @@ def decode_calendar_messages(feed: DataFrame) -> DataFrame:
     ``date``, ``available`` and ``price`` are returned as sent (case kept, so
     ``T`` stays ``T``); a number is returned as its JSON text.
     """
-    parsed = feed.select("msg_id", "ingest_ts", "payload", F.try_parse_json("payload").alias("_v"))
-    v = F.col("_v")
-    reason = _verdict(F.col("payload"), v, ("date", "available"))
-    ok = reason.isNull()
-    return parsed.select(
-        "msg_id", "ingest_ts", ok.alias("ok"), reason.alias("reason"),
-        F.when(ok, _integer(v, "listing_id")).alias("listing_id"),
-        F.when(ok, _as_text(v, "date")).alias("date"),
-        F.when(ok, _as_text(v, "available")).alias("available"),
-        F.when(ok, _as_text(v, "price")).alias("price"),
+    checked = _with_verdict(_parse(feed, CALENDAR_FIELDS), ("date", "available"))
+    ok = F.col("ok")
+    return checked.select(
+        "msg_id", "ingest_ts", "ok", "reason",
+        F.when(ok, _integer("listing_id")).alias("listing_id"),
+        F.when(ok, _as_text("date")).alias("date"),
+        F.when(ok, _as_text("available")).alias("available"),
+        F.when(ok, _as_text("price")).alias("price"),
         "payload")

@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy row work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over the default parallelism when its
+    scan yields fewer partitions than that.
+
+    Tokenizing text or parsing JSON costs far more per row than a shuffle of
+    the raw rows; a small or unsplittable input (one Parquet row group, one
+    gzip file) would otherwise run it in a handful of tasks.  Large inputs
+    already have more splits than cores and are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from staylens.functions.feeds import decode_calendar_messages, decode_review_messages
 from staylens.functions.words import STOP_WORDS
+from staylens.operators.partitioning import spread
 from staylens.plans import sql_fragments as q
 from staylens.sources.tables import Tables
 
 
 def decode_review_feed(feed: DataFrame) -> DataFrame:
     """One row per review message: verdict and typed fields (NULL when rejected)."""
-    return decode_review_messages(feed).select(
+    return decode_review_messages(spread(feed, "msg_id")).select(
         "msg_id", "ingest_ts", "ok", "listing_id", "id", "date", "reviewer_name", "comments")
 
 
 def decode_calendar_feed(feed: DataFrame) -> DataFrame:
     """One row per calendar message: verdict and typed fields (NULL when rejected)."""
-    return decode_calendar_messages(feed).select(
+    return decode_calendar_messages(spread(feed, "msg_id")).select(
         "msg_id", "ingest_ts", "ok", "listing_id", "date", "available", "price")
 
 
@@ -32,8 +33,8 @@ def feed_reject_report(review_feed: DataFrame, calendar_feed: DataFrame) -> Data
     """Rejected messages per feed and first failing reason."""
     def rejected(name: str, decoded: DataFrame) -> DataFrame:
         return decoded.where(F.col("reason").isNotNull()).select(F.lit(name).alias("feed"), "reason")
-    both = rejected("review_feed", decode_review_messages(review_feed)).unionByName(
-        rejected("calendar_feed", decode_calendar_messages(calendar_feed)))
+    both = rejected("review_feed", decode_review_messages(spread(review_feed, "msg_id"))).unionByName(
+        rejected("calendar_feed", decode_calendar_messages(spread(calendar_feed, "msg_id"))))
     return both.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
