@@ -55,6 +55,29 @@ def latest_listing(listings: DataFrame, *attrs: str, key: str = "listing_id") ->
             .select(key, *[F.col("_row")[a].alias(a) for a in attrs]))
 
 
+def build_lookup(listings: DataFrame, *attrs: str, default: dict | None = None,
+                 key: str = "listing_id") -> DataFrame:
+    """The stream lookup: the latest row per valid listing id, optionally with
+    a default row for id 0 (for example ``{"city": "No city"}``) that any
+    real listing 0 replaces."""
+    lookup = latest_listing(listings, *attrs, key=key)
+    if default is None:
+        return lookup
+    spark = listings.sparkSession
+    row = spark.createDataFrame([tuple([0] + [default.get(a) for a in attrs])], lookup.schema)
+    return lookup.unionByName(row.join(lookup.select(key), key, "left_anti"))
+
+
+def enrich_with_fallback(facts: DataFrame, lookup: DataFrame, fallback: dict,
+                         key: str = "listing_id") -> DataFrame:
+    """Left join to the lookup; unmatched rows take the ``fallback`` values
+    (``{column: value}``) and a ``found`` flag tells them apart."""
+    joined = facts.join(lookup.withColumn("_hit", F.lit(True)), key, "left")
+    found = F.col("_hit").isNotNull()
+    replaced = {c: F.when(found, F.col(c)).otherwise(F.lit(v)) for c, v in fallback.items()}
+    return joined.withColumns(replaced).withColumn("found", found).drop("_hit")
+
+
 def join_listings(facts: DataFrame, dim: DataFrame, key: str = "listing_id",
                   how: str = "inner") -> DataFrame:
     """Equi-join facts to the listings dimension on the listing id."""
@@ -72,6 +95,16 @@ def count_rows(df: DataFrame, **predicates: Column) -> DataFrame:
                   *[F.count_if(p).alias(name) for name, p in predicates.items()])
 
 
+def count_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows per composite key, as ``n``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """Exact number of distinct non-null values of ``col``, as ``n``."""
+    return df.agg(F.count_distinct(col).cast("bigint").alias("n"))
+
+
 def conditional_count(predicate: Column) -> Column:
     """``sum(case when p then 1 end)``: NULL, not 0, when nothing matches."""
     return F.sum(F.when(predicate, F.lit(1))).cast("bigint")
@@ -115,6 +148,11 @@ def concat_by_key(df: DataFrame, key: str, value: str, order_by: str, sep: str =
                    F.count(F.lit(1)).alias("reviews")))
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+    """The first ``n`` rows, after an optional ordering (planned as a top-n)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def order_by_count(df: DataFrame, measure: str, *keys: str) -> DataFrame:
     """Full ranking: measure descending (NULL last), then keys ascending."""
     return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
