@@ -231,7 +231,7 @@ def run_calendar_with_listing(spark: SparkSession, root: str) -> DataFrame:
     return calendar_with_listing(t.calendar(), t.listings())
 
 
-# --- reference SQL (DuckDB, over views named after the tables) --------------
+# --- the same results stated in SQL (DuckDB, over views named after the tables)
 
 _NIGHTS_JOINED = (
     f"(SELECT c.*, l.city, l.room_type, l.name, l.property_type, l.neighborhood_overview, "

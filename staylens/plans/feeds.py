@@ -92,7 +92,7 @@ def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return stream_late_arrivals(t.review_feed(), t.calendar_feed())
 
 
-# --- reference SQL (DuckDB, over views named after the tables) --------------
+# --- the same results stated in SQL (DuckDB, over views named after the tables)
 
 def _is_object(j: str = "j") -> str:
     return f"coalesce(json_type({j}) = 'OBJECT', false)"

@@ -108,19 +108,18 @@ def export_popularity_report(reviews: DataFrame, listings: DataFrame, path: str)
     return read_report(reviews.sparkSession, path, "state string, month string, n bigint")
 
 
-def partition_reviews_by_city(reviews: DataFrame, listings: DataFrame, path: str,
-                              files_per_city: int = 8) -> DataFrame:
+def partition_reviews_by_city(reviews: DataFrame, listings: DataFrame, path: str) -> DataFrame:
     """Write reviews with city and month as a table partitioned by city and
     return the table read back.
 
-    Rows are spread over ``files_per_city`` writers per city (hash of the
-    review id), so a city holding a quarter of all reviews is written by
-    several tasks instead of one.
+    Rows are range-partitioned on ``(city, id)`` before the write: the
+    sampled range boundaries cut a city holding a quarter of all reviews
+    into as many writer tasks as its size needs, while small cities share a
+    task, so files stay few and evenly sized.
     """
     rows = reviews_with_listing(reviews, listings).select(
         "id", "listing_id", "city", month_key("date").alias("month"))
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_city))
-    (rows.repartition(F.col("city"), spread)
+    (rows.repartitionByRange(F.col("city"), F.col("id"))
          .write.mode("overwrite").partitionBy("city").parquet(path))
     spark = reviews.sparkSession
     back = spark.read.schema("id bigint, listing_id bigint, month string, city string").parquet(path)
@@ -183,7 +182,7 @@ def run_partition_reviews_by_city(spark: SparkSession, root: str) -> DataFrame:
     return partition_reviews_by_city(t.reviews(), t.listings(), job_dir(spark, "reviews_by_city"))
 
 
-# --- reference SQL (DuckDB, over views named after the tables) --------------
+# --- the same results stated in SQL (DuckDB, over views named after the tables)
 
 _REVIEWS_JOINED = (
     f"(SELECT r.*, l.city, l.state, l.room_type FROM reviews r JOIN {q.VALID_LISTINGS} l "

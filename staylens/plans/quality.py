@@ -259,7 +259,7 @@ def run_write_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return write_csv_roundtrip(Tables(spark, root).listings(), job_dir(spark, "listings_csv"))
 
 
-# --- reference SQL (DuckDB, over views named after the tables) --------------
+# --- the same results stated in SQL (DuckDB, over views named after the tables)
 
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'listings' AS table_name, count(*) AS rows,

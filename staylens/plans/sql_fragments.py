@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the reports return.
+"""Shared pieces of the SQL that states what the reports return.
 
 The SQL runs in DuckDB over views named after the tables; the tests compare
 each report with it.  These fragments spell out the same id and date rules

@@ -258,7 +258,7 @@ def run_approx_word_frequency_top(spark: SparkSession, root: str) -> DataFrame:
     return approx_word_frequency_top(Tables(spark, root).reviews())
 
 
-# --- reference SQL (DuckDB, over views named after the tables) --------------
+# --- the same results stated in SQL (DuckDB, over views named after the tables)
 
 _WS = "[ \\t\\n\\r\\f\\v]"
 

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast only when the measured size is
-# small) and no web UI.
+# small), no web UI, and the streaming state store.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state lives in RocksDB (off the JVM heap, incremental
+    # changelog checkpoints), so large window state does not stress the GC.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
