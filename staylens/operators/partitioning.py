@@ -13,6 +13,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     the raw rows; a small or unsplittable input (one Parquet row group, one
     gzip file) would otherwise run it in a handful of tasks.  Large inputs
     already have more splits than cores and are returned unchanged.
+
+    ``df`` should be a table scan, optionally filtered or projected: counting
+    the partitions of a plan that contains a shuffle would run that shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= target:

@@ -57,3 +57,19 @@ def test_ml_word_counts_drop_default_stop_words(spark, sf001):
     assert rows.count() > 0
     assert rows.where(rows.word.isin(list(stop))).count() == 0
     assert rows.where("word <> lower(word) OR word = ''").count() == 0
+
+
+def test_ml_word_counts_equal_brute_force(spark, sf001):
+    import re
+    from collections import Counter
+
+    from pyspark.ml.feature import StopWordsRemover
+
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    expected = Counter()
+    for listing_id, text in duck_rows(sf001, "SELECT listing_id, comments FROM reviews WHERE comments IS NOT NULL"):
+        for word in re.split(r"[ \t\n\x0b\f\r]", text.lower()):
+            if word and word not in stop:
+                expected[(listing_id, word)] += 1
+    got = {(r.listing_id, r.word): r.n for r in w.run_ml_word_counts(spark, sf001).collect()}
+    assert got == dict(expected)
