@@ -62,18 +62,31 @@ def raw_tokens(c: str | Column) -> Column:
     return F.split(_col(c), " ", -1)
 
 
+def normalized_pieces(c: str | Column) -> Column:
+    """Lower-cased, quote-free white-space pieces, empty pieces included.
+
+    Callers that explode the array drop the empty pieces with a plain
+    filter afterwards, which stays inside generated code."""
+    return F.split(F.lower(F.replace(_col(c), F.lit('"'), F.lit(""))), WHITE_SPACE, -1)
+
+
 def normalized_words(c: str | Column) -> Column:
     """Array of lower-cased, quote-free, non-empty white-space pieces."""
-    pieces = F.split(F.lower(F.replace(_col(c), F.lit('"'), F.lit(""))), WHITE_SPACE, -1)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    return F.filter(normalized_pieces(c), lambda w: w != F.lit(""))
 
 
-def tokenize_case_kept(c: str | Column) -> Column:
-    """Case-kept tokens after deleting, padding and clitic splitting."""
+def case_kept_pieces(c: str | Column) -> Column:
+    """Case-kept pieces after deleting, padding and clitic splitting, empty
+    pieces included."""
     text = F.translate(_col(c), DELETED_PUNCTUATION, "")
     text = F.regexp_replace(text, PADDED_PUNCTUATION, " $1 ")
     text = F.regexp_replace(text, CLITICS, " $1$2")
-    return F.filter(F.split(text, WHITE_SPACE, -1), lambda w: w != F.lit(""))
+    return F.split(text, WHITE_SPACE, -1)
+
+
+def tokenize_case_kept(c: str | Column) -> Column:
+    """Case-kept tokens after deleting, padding and clitic splitting."""
+    return F.filter(case_kept_pieces(c), lambda w: w != F.lit(""))
 
 
 def token_run_count(c: str | Column) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from staylens.functions.words import (
     DELETED_PUNCTUATION,
     STOP_WORDS,
-    normalized_words,
+    case_kept_pieces,
+    normalized_pieces,
     raw_tokens,
-    tokenize_case_kept,
 )
 
 
@@ -28,7 +28,7 @@ def split_words(df: DataFrame, col: str = "comments", out: str = "word") -> Data
 
 def normalize_words(df: DataFrame, col: str = "comments", out: str = "word") -> DataFrame:
     """One row per lower-cased, quote-free, non-empty white-space piece."""
-    return df.withColumn(out, F.explode(normalized_words(col)))
+    return df.withColumn(out, F.explode(normalized_pieces(col))).where(F.col(out) != F.lit(""))
 
 
 def strip_punctuation(df: DataFrame, col: str = "comments", chars: str = DELETED_PUNCTUATION) -> DataFrame:
@@ -38,7 +38,7 @@ def strip_punctuation(df: DataFrame, col: str = "comments", chars: str = DELETED
 
 def tokenize_words(df: DataFrame, col: str = "comments", out: str = "token") -> DataFrame:
     """One row per case-kept token (punctuation padded, clitics split off)."""
-    return df.withColumn(out, F.explode(tokenize_case_kept(col)))
+    return df.withColumn(out, F.explode(case_kept_pieces(col))).where(F.col(out) != F.lit(""))
 
 
 def remove_stop_words(df: DataFrame, col: str = "word", words: Iterable[str] = STOP_WORDS) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from staylens.functions.words import (
     STOP_WORDS,
     TOKENIZER_STOP_WORDS,
-    normalized_words,
+    case_kept_pieces,
+    normalized_pieces,
     raw_tokens,
     token_run_count,
     tokenize_case_kept,
@@ -37,8 +38,8 @@ from staylens.sources.tables import Tables
 
 def listing_words(reviews: DataFrame) -> DataFrame:
     """``(listing_id, word)`` per normalized, non-stop word occurrence."""
-    words = spread(reviews, "id").select("listing_id", F.explode(normalized_words("comments")).alias("word"))
-    return words.where(~F.col("word").isin(list(STOP_WORDS)))
+    words = spread(reviews, "id").select("listing_id", F.explode(normalized_pieces("comments")).alias("word"))
+    return words.where((F.col("word") != F.lit("")) & ~F.col("word").isin(list(STOP_WORDS)))
 
 
 def listing_word_counts(reviews: DataFrame) -> DataFrame:
@@ -108,8 +109,8 @@ def top_words_wide(reviews: DataFrame, k: int = 5, fill: str = "NA") -> DataFram
     one aggregation, so listings whose comments give no token still get a
     row of ``fill`` values without a separate join.
     """
-    tokens = spread(reviews, "id").select("listing_id", F.explode(tokenize_case_kept("comments")).alias("token"))
-    tokens = tokens.where(~F.col("token").isin(list(TOKENIZER_STOP_WORDS)))
+    tokens = spread(reviews, "id").select("listing_id", F.explode(case_kept_pieces("comments")).alias("token"))
+    tokens = tokens.where((F.col("token") != F.lit("")) & ~F.col("token").isin(list(TOKENIZER_STOP_WORDS)))
     counts = tokens.groupBy("listing_id", "token").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["listing_id"], "n", "token", k).select("listing_id", "rank", "token")
     every = reviews.select("listing_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("token"))
