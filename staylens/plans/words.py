@@ -157,13 +157,21 @@ def ml_word_counts(reviews: DataFrame) -> DataFrame:
     return words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _partition_heavy_hitters(k: int):
+def _merge_counts(parts: list[pd.Series]) -> pd.Series:
+    return pd.concat(parts).groupby(level=0, sort=False).sum()
+
+
+def _partition_heavy_hitters(k: int, merge_every: int = 64):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
+        parts: list[pd.Series] = []
         for batch in batches:
-            vc = batch["word"].value_counts(dropna=True)
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-        if acc is None or acc.empty:
+            parts.append(batch["word"].value_counts(dropna=True))
+            if len(parts) >= merge_every:
+                parts = [_merge_counts(parts)]
+        if not parts:
+            return
+        acc = _merge_counts(parts)
+        if acc.empty:
             return
         acc = acc.sort_values(ascending=False, kind="stable")
         floor = int(acc.iloc[k]) if len(acc) > k else 0
