@@ -44,7 +44,12 @@ def test_approx_top_words_with_tiny_summaries(spark, sf001):
     exact = dict(duck_rows(sf001, w.WORD_FREQUENCY_SQL))
     total = sum(exact.values())
     counters = 50
-    got = {r["word"]: r["n"] for r in w.approx_word_frequency_top(reviews, top=10, counters=counters).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = {r["word"]: r["n"] for r in w.approx_word_frequency_top(reviews, top=10, counters=counters).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 10
     for word, n in got.items():
         assert exact[word] <= n <= exact[word] + total / counters
 
