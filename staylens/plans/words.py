@@ -9,9 +9,6 @@ before the shuffle and a final one after it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,28 +154,41 @@ def ml_word_counts(reviews: DataFrame) -> DataFrame:
     return words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _merge_counts(parts: list[pd.Series]) -> pd.Series:
-    return pd.concat(parts).groupby(level=0, sort=False).sum()
+def _partition_heavy_hitters(k: int, merge_every: int = 64):
+    """The per-task summary step: exact counts of the task's tokens, the
+    ``k`` largest kept, plus the largest count dropped (the floor).
 
+    Counting runs in Arrow's C++ kernels.  The function only closes over
+    plain values, so it is shipped to the Python workers by value.
+    """
+    def summarize(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-def _partition_heavy_hitters(k: int, merge_every: int = 64):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
+        def merge(parts):
+            table = pa.concat_tables(parts)
+            return table.group_by("word").aggregate([("c", "sum")]).rename_columns(["word", "c"])
+
+        parts = []
         for batch in batches:
-            parts.append(batch["word"].value_counts(dropna=True))
+            counted = pc.value_counts(batch.column("word"))
+            parts.append(pa.table({"word": counted.field("values"), "c": counted.field("counts")}))
             if len(parts) >= merge_every:
-                parts = [_merge_counts(parts)]
+                parts = [merge(parts)]
         if not parts:
             return
-        acc = _merge_counts(parts)
-        if acc.empty:
+        table = merge(parts)
+        table = table.filter(pc.is_valid(table.column("word")))
+        if table.num_rows == 0:
             return
-        acc = acc.sort_values(ascending=False, kind="stable")
-        floor = int(acc.iloc[k]) if len(acc) > k else 0
-        kept = acc.iloc[:k]
-        yield pd.DataFrame({"word": list(kept.index) + [None],
-                            "c": list(kept.astype("int64")) + [0],
-                            "floor": [floor] * len(kept) + [floor]})
+        table = table.take(pc.sort_indices(table, sort_keys=[("c", "descending"), ("word", "ascending")]))
+        floor = table.column("c")[k].as_py() if table.num_rows > k else 0
+        kept = table.slice(0, k)
+        words = pa.concat_arrays([kept.column("word").combine_chunks().cast(pa.string()),
+                                  pa.array([None], pa.string())])
+        counts = pa.concat_arrays([kept.column("c").combine_chunks().cast(pa.int64()), pa.array([0], pa.int64())])
+        yield pa.RecordBatch.from_arrays([words, counts, pa.array([floor] * len(words), pa.int64())],
+                                         names=["word", "c", "floor"])
     return summarize
 
 
@@ -192,7 +202,7 @@ def approx_word_frequency_top(reviews: DataFrame, top: int = 100, counters: int
     counters`` survives somewhere.  Only ``counters`` rows per task are
     shuffled, never the full vocabulary.
     """
-    summary = raw_token_stream(reviews).mapInPandas(
+    summary = raw_token_stream(reviews).mapInArrow(
         _partition_heavy_hitters(counters), "word string, c long, floor long")
     # The summaries (at most ``counters`` rows per task) are materialized once
     # in the checkpoint folder, so the data is tokenized in a single pass.
