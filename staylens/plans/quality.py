@@ -17,7 +17,7 @@ from staylens.functions.dates import month_key
 from staylens.functions.ids import digit_id, is_digit_id
 from staylens.functions.money import MONEY_COLUMNS, money_to_decimal
 from staylens.operators.cleaning import fill_missing, inspect_records, keep_short_values, null_profile
-from staylens.operators.relational import count_rows, latest_listing, listing_dim
+from staylens.operators.relational import count_rows, enrich_with_fallback, latest_listing, listing_dim
 from staylens.operators.sampling import sample_rows
 from staylens.plans import sql_fragments as q
 from staylens.sources.tables import LISTINGS_SCHEMA, Tables
@@ -116,14 +116,11 @@ def listing_lookup(listings: DataFrame) -> DataFrame:
 
 def reviews_with_fallback(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Month and room type per review, with placeholders for unknown listings."""
-    lookup = latest_listing(listings, "room_type").withColumn("_found", F.lit(True))
-    joined = reviews.select("id", "listing_id", "date").join(lookup, "listing_id", "left")
-    found = F.col("_found").isNotNull()
-    return joined.select(
-        "id", "listing_id",
-        F.when(found, month_key("date")).otherwise(F.lit("0000-00")).alias("month"),
-        F.when(found, F.col("room_type")).otherwise(F.lit("no type")).alias("room_type"),
-        F.when(found, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("weight"))
+    facts = reviews.select("id", "listing_id", month_key("date").alias("month"))
+    lookup = latest_listing(listings, "room_type")
+    joined = enrich_with_fallback(facts, lookup, {"month": "0000-00", "room_type": "no type"})
+    return joined.select("id", "listing_id", "month", "room_type",
+                         F.when(F.col("found"), 1).otherwise(0).cast("int").alias("weight"))
 
 
 def room_type_codes(coded: DataFrame, code: str = "code") -> DataFrame:
