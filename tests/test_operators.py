@@ -88,3 +88,38 @@ def test_timestamps_are_utc(spark):
     row = spark.createDataFrame([(dt.datetime(2018, 3, 4, 0, 0, 15),)], "t timestamp") \
         .selectExpr("window(t, '15 seconds').start AS s").first()
     assert row.s == dt.datetime(2018, 3, 4, 0, 0, 15)
+
+
+def test_row_level_cleaning_operators(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from staylens.operators import cleaning
+
+    # Made-up calendar and listing values for the test.
+    nights = spark.createDataFrame([(1, "t", "$1,250.00"), (2, "f", "n/a"), (3, "T", None), (4, None, "12")],
+                                   "listing_id bigint, available string, price string")
+    assert [r.listing_id for r in cleaning.filter_availability(nights, "t").collect()] == [1]
+    assert [r.listing_id for r in cleaning.filter_availability(nights, "f").collect()] == [2]
+    assert sorted(r.listing_id for r in cleaning.drop_missing(nights, "available").collect()) == [1, 2, 3]
+    assert [r.listing_id for r in cleaning.filter_contains(nights, "price", ",").collect()] == [1]
+    money = {r.listing_id: r.price for r in cleaning.clean_money(nights, ["price"]).collect()}
+    assert money == {1: Decimal("1250.00"), 2: None, 3: None, 4: Decimal("12.00")}
+    coerced = cleaning.coerce_types(spark.createDataFrame([("7",), ("x",)], "id string"), {"id": "bigint"})
+    assert [r.id for r in coerced.collect()] == [7, None]
+    projected = cleaning.project(nights, {"lid": "listing_id", "open": F.col("available") == "t"})
+    assert projected.columns == ["lid", "open"]
+
+
+def test_semi_join_and_rank_columns(spark):
+    from staylens.functions.words import without_stop_words
+
+    facts = spark.createDataFrame([(1,), (1,), (5,)], "listing_id bigint")
+    known = rel.listing_dim(_listings(spark))
+    assert sorted(r.listing_id for r in rel.keep_known_listings(facts, known).collect()) == [1, 1]
+    ranked = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k bigint, rank int, word string")
+    wide = {r.k: (r.w1, r.w2, r.w3) for r in rel.ranks_to_columns(ranked, "k", "word", 3).collect()}
+    assert wide == {1: ("a", "b", "NA"), 2: ("c", "NA", "NA")}
+    arr = spark.createDataFrame([(["the", "view", "the", "view"],)], "w array<string>")
+    assert arr.select(without_stop_words(rel.F.col("w")).alias("w")).first().w == ["view", "view"]
