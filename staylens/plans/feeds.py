@@ -130,7 +130,7 @@ def _parsed(table: str) -> str:
 
 
 REVIEW_MESSAGES = f"""
-(SELECT msg_id, ingest_ts, r IS NULL AS ok,
+(SELECT msg_id, timezone('UTC', ingest_ts) AS ingest_ts, r IS NULL AS ok,
         CASE WHEN r IS NULL THEN {_json_int('listing_id')} END AS listing_id,
         CASE WHEN r IS NULL THEN {_json_int('id')} END AS id,
         CASE WHEN r IS NULL THEN {_json_text('date')} END AS date,
@@ -140,7 +140,7 @@ REVIEW_MESSAGES = f"""
 """
 
 CALENDAR_MESSAGES = f"""
-(SELECT msg_id, ingest_ts, r IS NULL AS ok,
+(SELECT msg_id, timezone('UTC', ingest_ts) AS ingest_ts, r IS NULL AS ok,
         CASE WHEN r IS NULL THEN {_json_int('listing_id')} END AS listing_id,
         CASE WHEN r IS NULL THEN {_json_any_text('date')} END AS date,
         CASE WHEN r IS NULL THEN {_json_any_text('available')} END AS available,
@@ -163,7 +163,7 @@ SELECT 'calendar_feed', reason, count(*) FROM {CALENDAR_MESSAGES} WHERE reason I
 """
 
 _LATE = """
-SELECT '{name}' AS feed, date_trunc('hour', ingest_ts)::TIMESTAMP AS hour, count(*) AS messages,
+SELECT '{name}' AS feed, date_trunc('hour', timezone('UTC', ingest_ts)) AS hour, count(*) AS messages,
        count(*) FILTER (WHERE ingest_ts < prior) AS late,
        coalesce(max(CASE WHEN ingest_ts < prior THEN (epoch_us(prior) - epoch_us(ingest_ts)) / 1e6 END), 0.0)
          ::DOUBLE AS max_lag_s
