@@ -30,6 +30,7 @@ from staylens.operators.relational import (
 )
 from staylens.operators.partitioning import spread
 from staylens.plans import sql_fragments as q
+from staylens.session import checkpoint_root
 from staylens.sources.tables import Tables
 
 
@@ -206,6 +207,7 @@ def approx_word_frequency_top(reviews: DataFrame, top: int = 100, counters: int
         _partition_heavy_hitters(counters), "word string, c long, floor long")
     # The summaries (at most ``counters`` rows per task) are materialized once
     # in the checkpoint folder, so the data is tokenized in a single pass.
+    checkpoint_root(reviews.sparkSession)
     summary = summary.checkpoint(eager=True)
     all_floors = summary.where(F.col("word").isNull()).agg(F.sum("floor")).scalar()
     per_word = (summary.where(F.col("word").isNotNull()).groupBy("word")

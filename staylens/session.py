@@ -53,21 +53,23 @@ def get_session(master: str | None = None, app_name: str = "staylens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a private folder
-    is created and registered; on a cluster an unset value is an error,
-    because a machine-local folder is not visible to other executors.
+    The folder is also registered for ``DataFrame.checkpoint``.  Without the
+    setting, a checkpoint folder the application registered earlier is used;
+    failing that, local mode gets a private folder, while on a cluster it is
+    an error, because a machine-local folder is not visible to other
+    executors.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    configured = tempfile.mkdtemp(prefix="staylens-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
@@ -79,6 +81,8 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     path = f"{checkpoint_root(spark)}/staylens/{job}"
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
