@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` over the default parallelism when its
-    scan yields fewer partitions than that.
+    """Hash-partition ``df`` by ``keys`` over the default parallelism when it
+    is read from fewer files than that.
 
     Tokenizing text or parsing JSON costs far more per row than a shuffle of
-    the raw rows; a small or unsplittable input (one Parquet row group, one
-    gzip file) would otherwise run it in a handful of tasks.  Large inputs
-    already have more splits than cores and are returned unchanged.
-
-    ``df`` should be a table scan, optionally filtered or projected: counting
-    the partitions of a plan that contains a shuffle would run that shuffle.
+    the raw rows; a small input in a few files (one Parquet row group, one
+    gzip file) would otherwise run it in a handful of tasks.  Large tables
+    are written as many files and are returned unchanged.  The decision only
+    lists the input files; nothing is executed.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming or len(df.inputFiles()) >= target:
         return df
     return df.repartition(target, *keys)

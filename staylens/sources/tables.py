@@ -34,9 +34,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table by name from a data folder."""
-    return spark.read.parquet(table_path(root, name))
+DECLARED = {"listings": LISTINGS_SCHEMA, "reviews": REVIEWS_SCHEMA, "calendar": CALENDAR_SCHEMA,
+            "review_feed": FEED_SCHEMA, "calendar_feed": FEED_SCHEMA}
+
+
+def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one landed table by name from a data folder.
+
+    Known tables are read with their declared layout, which skips the
+    schema-discovery pass over the files' footers; ``declared=False`` (or an
+    unknown name) reads the layout from the files.
+    """
+    reader = spark.read
+    if declared and name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:

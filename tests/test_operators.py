@@ -123,3 +123,12 @@ def test_semi_join_and_rank_columns(spark):
     assert wide == {1: ("a", "b", "NA"), 2: ("c", "NA", "NA")}
     arr = spark.createDataFrame([(["the", "view", "the", "view"],)], "w array<string>")
     assert arr.select(without_stop_words(rel.F.col("w")).alias("w")).first().w == ["view", "view"]
+
+
+def test_declared_layouts_match_the_files(spark):
+    from staylens.sources.tables import DECLARED, read_table
+
+    for folder in ("sf0.001", "sf0.01", "sf0.1", "odd"):
+        root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        for name in DECLARED:
+            assert read_table(spark, root, name).schema == read_table(spark, root, name, declared=False).schema
