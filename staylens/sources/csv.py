@@ -139,11 +139,14 @@ def merge_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Files are grouped by header layout and each layout is read in one scan,
     so values never shift into another column.  Columns appear in first-seen
     order; a column a file lacks is NULL for its rows.  Every record is kept,
-    including the same record in two files.
+    including the same record in two files; an empty file (no header)
+    contributes nothing.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
-        layouts.setdefault(header_of(spark, p), []).append(p)
+        header = header_of(spark, p)
+        if header:
+            layouts.setdefault(header, []).append(p)
     merged = None
     for _, files in layouts.items():
         part = spark.read.options(**READ_OPTIONS).csv(files)

@@ -132,3 +132,20 @@ def test_declared_layouts_match_the_files(spark):
         root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
         for name in DECLARED:
             assert read_table(spark, root, name).schema == read_table(spark, root, name, declared=False).schema
+
+
+def test_merge_tables_aligns_by_name_and_skips_empty_files(spark):
+    from staylens.sources.csv import merge_tables
+
+    folder = tempfile.mkdtemp(prefix="dumps-")
+    # Made-up city dumps for the test: reordered columns, a missing column, an empty file.
+    files = {"a.csv": "id,city,price\n1,Austin,$5\n", "b.csv": "city,id\nBoston,2\nBoston,2\n",
+             "c.csv": "", "d.csv": "id,city,price,note\n3,\"Dal,las\",$7,\"x\"\"y\"\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    merged = merge_tables(spark, [os.path.join(folder, n) for n in sorted(files)])
+    assert merged.columns == ["id", "city", "price", "note"]
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(
+        [("1", "Austin", "$5", None), ("2", "Boston", None, None), ("2", "Boston", None, None),
+         ("3", "Dal,las", "$7", 'x"y')], key=repr)
