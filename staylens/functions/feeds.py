@@ -19,8 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REVIEW_FIELDS = ("listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments")
-CALENDAR_FIELDS = ("listing_id", "date", "available", "price")
+# Declared message layouts.  bigint fields take JSON integers only (a quoted
+# or fractional number is not an integer); string fields take JSON strings.
+REVIEW_MESSAGE = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
+CALENDAR_MESSAGE = "listing_id bigint, date string, available string, price string"
+
+
+def _fields(layout: str) -> list[tuple[str, str]]:
+    return [tuple(part.split()) for part in layout.split(",")]
+
+
+REVIEW_FIELDS = tuple(name for name, _ in _fields(REVIEW_MESSAGE))
+CALENDAR_FIELDS = tuple(name for name, _ in _fields(CALENDAR_MESSAGE))
 
 # JSON white space, allowed around the top-level object.
 _JSON_BLANKS = " \t\n\r"
@@ -93,39 +103,42 @@ def _with_verdict(parsed: DataFrame, required: tuple[str, ...]) -> DataFrame:
     return parsed.withColumn("reason", _verdict(required)).withColumn("ok", F.col("reason").isNull())
 
 
+def decode_messages(feed: DataFrame, layout: str, required: tuple[str, ...] = (),
+                    text_as_sent: bool = False) -> DataFrame:
+    """Feed rows with ``ok``, ``reason`` and one typed column per field of
+    the declared ``layout``; decoded columns are NULL on rejected rows.
+
+    ``text_as_sent`` returns a non-string scalar in a string field as its
+    JSON text instead of NULL.
+    """
+    fields = _fields(layout)
+    checked = _with_verdict(_parse(feed, tuple(name for name, _ in fields)), required)
+    ok = F.col("ok")
+
+    def value(name: str, kind: str) -> Column:
+        if kind == "bigint":
+            return _integer(name)
+        return _as_text(name) if text_as_sent else _text_only(name)
+    return checked.select("msg_id", "ingest_ts", "ok", "reason",
+                          *[F.when(ok, value(name, kind)).alias(name) for name, kind in fields],
+                          "payload")
+
+
 def decode_review_messages(feed: DataFrame) -> DataFrame:
-    """Review feed rows with ``ok``, ``reason`` and typed review fields.
+    """Review feed rows decoded with the review message layout.
 
     Text fields (``date``, ``reviewer_name``, ``comments``) are kept only when
     they are JSON strings; ``listing_id``, ``id`` and ``reviewer_id`` only
-    when they are JSON integers.  Rejected rows keep ``payload`` and have
-    NULL decoded fields.
+    when they are JSON integers.  Rejected rows keep ``payload``.
     """
-    checked = _with_verdict(_parse(feed, REVIEW_FIELDS), ())
-    ok = F.col("ok")
-    return checked.select(
-        "msg_id", "ingest_ts", "ok", "reason",
-        F.when(ok, _integer("listing_id")).alias("listing_id"),
-        F.when(ok, _integer("id")).alias("id"),
-        F.when(ok, _text_only("date")).alias("date"),
-        F.when(ok, _integer("reviewer_id")).alias("reviewer_id"),
-        F.when(ok, _text_only("reviewer_name")).alias("reviewer_name"),
-        F.when(ok, _text_only("comments")).alias("comments"),
-        "payload")
+    return decode_messages(feed, REVIEW_MESSAGE)
 
 
 def decode_calendar_messages(feed: DataFrame) -> DataFrame:
-    """Calendar feed rows with ``ok``, ``reason`` and typed fields.
+    """Calendar feed rows decoded with the calendar message layout.
 
-    ``date``, ``available`` and ``price`` are returned as sent (case kept, so
-    ``T`` stays ``T``); a number is returned as its JSON text.
+    ``date`` and ``available`` must be present and not null.  ``date``,
+    ``available`` and ``price`` are returned as sent (case kept, so ``T``
+    stays ``T``); a number is returned as its JSON text.
     """
-    checked = _with_verdict(_parse(feed, CALENDAR_FIELDS), ("date", "available"))
-    ok = F.col("ok")
-    return checked.select(
-        "msg_id", "ingest_ts", "ok", "reason",
-        F.when(ok, _integer("listing_id")).alias("listing_id"),
-        F.when(ok, _as_text("date")).alias("date"),
-        F.when(ok, _as_text("available")).alias("available"),
-        F.when(ok, _as_text("price")).alias("price"),
-        "payload")
+    return decode_messages(feed, CALENDAR_MESSAGE, ("date", "available"), text_as_sent=True)
