@@ -29,9 +29,6 @@ def _fields(layout: str) -> list[tuple[str, str]]:
     return [tuple(part.split()) for part in layout.split(",")]
 
 
-REVIEW_FIELDS = tuple(name for name, _ in _fields(REVIEW_MESSAGE))
-CALENDAR_FIELDS = tuple(name for name, _ in _fields(CALENDAR_MESSAGE))
-
 # JSON white space, allowed around the top-level object.
 _JSON_BLANKS = " \t\n\r"
 

@@ -13,9 +13,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     the raw rows; a small input in a few files (one Parquet row group, one
     gzip file) would otherwise run it in a handful of tasks.  Large tables
     are written as many files and are returned unchanged.  The decision only
-    lists the input files; nothing is executed.
+    lists the input files; nothing is executed.  Jobs over tables of millions
+    of files can skip the listing with ``spark.conf.set("staylens.spread",
+    "off")``.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= target:
+    spark = df.sparkSession
+    if df.isStreaming or spark.conf.get("staylens.spread", "auto") == "off":
+        return df
+    target = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target, *keys)
