@@ -136,10 +136,31 @@ def review_token_counts(reviews: DataFrame) -> DataFrame:
 
 
 def comments_by_listing(reviews: DataFrame) -> DataFrame:
-    """A listing's non-null comments joined with ``,`` in review-id order."""
+    """A listing's non-null comments joined with ``,`` in review-id order.
+
+    One row per listing: the hottest listing's text is as large as all of its
+    comments and is assembled by one task.  ``comments_by_listing_blocks``
+    gives the same text in bounded pieces.
+    """
     return concat_by_key(reviews, "listing_id", "comments", "id")
 
 
+def comments_by_listing_blocks(reviews: DataFrame, block: int = 100_000) -> DataFrame:
+    """A listing's comments in pieces: one row per listing and block of
+    ``block`` consecutive review ids, in review-id order.
+
+    Review ids are unique apart from repeated rows, so no group holds many
+    more than ``block`` comments however hot the listing; concatenating the
+    pieces in ``block_no`` order with ``,`` gives ``comments_by_listing``.
+    """
+    keyed = reviews.withColumn("block_no", F.floor(F.col("id") / F.lit(block)).cast("bigint"))
+    items = F.array_sort(F.collect_list(F.struct(F.col("id").alias("o"), F.col("comments").alias("v"))))
+    return (keyed.where(F.col("comments").isNotNull())
+            .groupBy("listing_id", "block_no")
+            .agg(F.array_join(F.transform(items, lambda x: x["v"]), ",").alias("text"),
+                 F.count(F.lit(1)).alias("reviews")))
+
+
 def ml_word_counts(reviews: DataFrame) -> DataFrame:
     """Word counts per listing through Spark ML's ``Tokenizer`` (lower-case,
     split at white space) and ``StopWordsRemover`` with its full default
@@ -249,14 +270,15 @@ def run_tokenized_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_words_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Build the wide report, write it as one CSV report, return the file's rows."""
+    """Build the wide report, write it as CSV with a header (one row per
+    listing, written in parallel), and return the rows read back."""
     from staylens.session import job_dir
-    from staylens.sources.csv import read_report, write_report
+    from staylens.sources.csv import read_csv, write_csv
 
     path = job_dir(spark, "top_words_wide")
-    write_report(top_words_wide(Tables(spark, root).reviews()).orderBy("listing_id"), path)
+    write_csv(top_words_wide(Tables(spark, root).reviews()), path)
     schema = "listing_id bigint, w1 string, w2 string, w3 string, w4 string, w5 string"
-    return read_report(spark, path, schema)
+    return read_csv(spark, path, schema)
 
 
 def run_format_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +293,10 @@ def run_comments_by_listing(spark: SparkSession, root: str) -> DataFrame:
     return comments_by_listing(Tables(spark, root).reviews())
 
 
+def run_comments_by_listing_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return comments_by_listing_blocks(Tables(spark, root).reviews())
+
+
 def run_ml_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return ml_word_counts(Tables(spark, root).reviews())
 
@@ -375,3 +401,9 @@ COMMENTS_BY_LISTING_SQL = """
 SELECT listing_id, string_agg(comments, ',' ORDER BY id, comments) AS text, count(*) AS reviews
 FROM reviews WHERE comments IS NOT NULL GROUP BY 1
 """
+
+COMMENTS_BY_LISTING_BLOCKS_SQL = """
+SELECT listing_id, CAST(floor(id / 100000) AS BIGINT) AS block_no,
+       string_agg(comments, ',' ORDER BY id, comments) AS text, count(*) AS reviews
+FROM reviews WHERE comments IS NOT NULL GROUP BY 1, 2
+"""

@@ -78,3 +78,15 @@ def test_ml_word_counts_equal_brute_force(spark, sf001):
                 expected[(listing_id, word)] += 1
     got = {(r.listing_id, r.word): r.n for r in w.run_ml_word_counts(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_comment_blocks_join_to_the_whole_text(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    reviews = w.Tables(spark, root).reviews()
+    whole = {r.listing_id: (r.text, r.reviews) for r in w.comments_by_listing(reviews).collect()}
+    pieces = {}
+    for r in w.comments_by_listing_blocks(reviews, block=1000).collect():
+        pieces.setdefault(r.listing_id, []).append((r.block_no, r.text, r.reviews))
+    joined = {k: (",".join(t for _, t, _ in sorted(v)), sum(n for _, _, n in v)) for k, v in pieces.items()}
+    assert joined == whole
