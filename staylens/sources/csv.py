@@ -49,8 +49,17 @@ def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
                        else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
+def _reader(spark: SparkSession, header: bool = True, quote: str | None = '"'):
+    reader = spark.read.options(**READ_OPTIONS).option("header", str(header).lower())
+    if quote is None:
+        # No quote character: a field ends at the first comma or line break.
+        reader = reader.option("quote", "\u0000").option("multiLine", "false")
+    return reader
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType,
-                   required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+                   required: Sequence[str], header: bool = True,
+                   quote: str | None = '"') -> tuple[DataFrame, DataFrame]:
     """Read CSV with a declared schema; return ``(rows, rejects)``.
 
     Fields are read as text and converted with ``try_cast``.  A record is
@@ -58,10 +67,11 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType,
     column is missing or does not convert; the other columns become NULL when
     they do not convert.  No inference pass is made, and unlike
     ``DROPMALFORMED`` the result does not depend on which columns a later
-    query reads.  ``rejects`` keeps the raw text for inspection.
+    query reads.  ``rejects`` keeps the raw text for inspection.  ``header`` and ``quote`` cover dumps without a
+    header line or without quoting.
     """
     schema = _as_struct(schema)
-    raw = (spark.read.options(**READ_OPTIONS)
+    raw = (_reader(spark, header, quote)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .schema(_text_schema(schema)).csv(path))
     return _split_typed(raw, schema, required)
@@ -69,8 +79,14 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType,
 
 def _split_typed(raw: DataFrame, schema: T.StructType, required: Sequence[str],
                  extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    # The CSV parser flags a record with the wrong number of fields only when
+    # it parses every column; with column pruning a later count() would parse
+    # fewer and see fewer malformed records.  The verdict therefore refers to
+    # every raw column (a length is never negative, but the optimizer cannot
+    # drop the reference), so each query over rows or rejects parses them all.
+    every_column = F.length(F.concat_ws("\u0001", *[F.col(f.name) for f in schema.fields])) < 0
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    bad = F.col(CORRUPT).isNotNull()
+    bad = F.col(CORRUPT).isNotNull() | every_column
     for name in required:
         bad = bad | F.col(name).isNull()
     # One pass computes the typed values and the verdict together.
@@ -94,16 +110,19 @@ def scan_csv_positions(spark: SparkSession, path: str, fields: dict[str, int]) -
 
 
 def scan_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.StructType,
-                    required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read ``<root>/<city>/<table>.csv.gz`` for every city folder.
+                    required: Sequence[str], cities: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read ``<root>/<city>/<table>.csv.gz`` for every city folder (or only
+    the named ``cities``).
 
     The city is the folder name, taken from the file path of each record.
     Returns ``(rows, rejects)`` as ``scan_csv_typed`` does, with ``dump_city``.
     """
     schema = _as_struct(schema)
+    base = root.rstrip("/")
+    paths = [f"{base}/{c}/{table}.csv.gz" for c in cities] if cities else [f"{base}/*/{table}.csv.gz"]
     raw = (spark.read.options(**READ_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .schema(_text_schema(schema)).csv(f"{root.rstrip('/')}/*/{table}.csv.gz"))
+           .schema(_text_schema(schema)).csv(paths))
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     raw = raw.withColumn("dump_city", F.url_decode(folder))
     return _split_typed(raw, schema, required, extra=("dump_city",))

@@ -162,3 +162,46 @@ def test_spread_only_small_inputs(spark, sf001):
         assert spread(reviews, "id") is reviews
     finally:
         spark.conf.unset("staylens.spread")
+
+
+def test_typed_csv_without_quoting_or_header(spark):
+    from staylens.sources.csv import scan_csv_typed
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up review lines for the test.  Without quoting a comma always splits,
+    # so the first line has seven fields and is rejected; a quote mark is kept as text.
+    with open(os.path.join(folder, "r.csv"), "w") as fh:
+        fh.write('1,10,2018-01-01,5,Ann,"great, clean\n3,11,2018-01-03,7,Cy,"nice\n2,x,2018-01-02,6,Bo,ok\n')
+    rows, rejects = scan_csv_typed(spark, folder, "listing_id bigint, id bigint, date string, reviewer_id bigint, "
+                                   "reviewer_name string, comments string", ["listing_id", "id"],
+                                   header=False, quote=None)
+    assert [tuple(r) for r in rows.collect()] == [(3, 11, "2018-01-03", 7, "Cy", '"nice')]
+    assert rejects.count() == 2
+
+
+def test_city_dumps_for_named_cities(spark):
+    import gzip
+
+    from staylens.sources.csv import scan_city_dumps
+
+    root = tempfile.mkdtemp(prefix="dumps-")
+    # Made-up calendar dumps for the test.
+    for city, lid in (("austin", 1), ("boston", 2)):
+        os.makedirs(os.path.join(root, city))
+        with gzip.open(os.path.join(root, city, "calendar.csv.gz"), "wt") as fh:
+            fh.write(f"listing_id,date,available,price\n{lid},2018-03-01,t,\"$1,000.00\"\n")
+    rows, _ = scan_city_dumps(spark, root, "calendar", "listing_id bigint, date string, available string, price string",
+                              ["listing_id"], cities=["boston"])
+    assert [tuple(r) for r in rows.collect()] == [(2, "2018-03-01", "t", "$1,000.00", "boston")]
+
+
+def test_typed_csv_counts_agree_with_rows(spark):
+    from staylens.sources.csv import scan_csv_typed
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up lines for the test: one too short, one too long, one good.
+    with open(os.path.join(folder, "r.csv"), "w") as fh:
+        fh.write("listing_id,id,date\n1,2\n3,4,2018-01-01,extra\n5,6,2018-01-02\n")
+    rows, rejects = scan_csv_typed(spark, folder, "listing_id bigint, id bigint, date string", ["listing_id", "id"])
+    assert rows.count() == len(rows.collect()) == 1
+    assert rejects.count() == len(rejects.collect()) == 2
