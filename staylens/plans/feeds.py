@@ -58,7 +58,9 @@ def late_arrivals(feed: DataFrame, name: str, block: int = 100_000) -> DataFrame
         "msg_id", "ingest_ts",
         F.greatest(F.max("ingest_ts").over(inside), F.col("carry")).alias("prior_max"))
     lag = (F.unix_micros("prior_max") - F.unix_micros("ingest_ts")) / F.lit(1e6)
-    flagged = prior.select(F.date_trunc("hour", "ingest_ts").alias("hour"),
+    # Hours are cut on the UTC clock, whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingest_ts") / F.lit(3600)) * F.lit(3600))
+    flagged = prior.select(hour.alias("hour"),
                            F.when(F.col("ingest_ts") < F.col("prior_max"), lag).alias("lag"))
     return flagged.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),
