@@ -1,5 +1,5 @@
-"""Market structure: nightly prices by city and room type, and hosts'
-portfolios.
+"""Market structure: nightly prices by city and room type, calendar price
+trends, hosts' portfolios and reviewers' activity.
 
 Prices come from the listings' money text (``$1,250.00``), parsed the same
 way as the cleaning jobs do; rows whose price does not parse are left out.
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import month_key
 from staylens.functions.money import money_to_decimal
 from staylens.operators.relational import join_listings, listing_dim
 from staylens.plans import sql_fragments as q
@@ -53,6 +54,46 @@ def host_portfolio(listings: DataFrame, reviews: DataFrame) -> DataFrame:
             .select("host_id", "listings", "cities", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews")))
 
 
+def calendar_price_trend(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Open nights with a parseable nightly price per city and month: how
+    many, and their mean, lowest and highest price.
+
+    Nights are summed per listing and month first (sum, count, min, max
+    combine exactly), so only those rows meet the listings dimension.
+    """
+    nights = calendar.select("listing_id", month_key("date").alias("month"),
+                             money_to_decimal("price").alias("price"), "available")
+    nights = nights.where((F.col("available") == F.lit("t")) & F.col("month").isNotNull() & F.col("price").isNotNull())
+    per_listing = nights.groupBy("listing_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"),
+        F.min("price").alias("low"), F.max("price").alias("high"))
+    return (join_listings(per_listing, listing_dim(listings, "city"))
+            .groupBy("city", "month")
+            .agg(F.sum("n").cast("bigint").alias("nights"),
+                 (F.sum("total").cast("double") / F.sum("n")).alias("mean_price"),
+                 F.min("low").alias("min_price"), F.max("high").alias("max_price")))
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews written (repeated rows each time), distinct
+    listings reviewed, and first and last review month (real dates only)."""
+    rows = reviews.where(F.col("reviewer_id").isNotNull()).select(
+        "reviewer_id", "listing_id", month_key("date").alias("month"))
+    return rows.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("listing_id").cast("bigint").alias("listings"),
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+
+
+def run_calendar_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return calendar_price_trend(t.calendar(), t.listings())
+
+
+def run_reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_activity(Tables(spark, root).reviews())
+
+
 def run_price_by_city_room_type(spark: SparkSession, root: str) -> DataFrame:
     return price_by_city_room_type(Tables(spark, root).listings())
 
@@ -74,3 +115,23 @@ SELECT o.host_id, count(DISTINCT o.listing_id) AS listings, count(DISTINCT o.cit
 FROM owned o LEFT JOIN reviewed rv ON o.host_id = rv.host_id
 GROUP BY 1
 """
+
+_PRICE = ("TRY_CAST(CASE WHEN regexp_full_match(replace(replace(price, '$', ''), ',', ''), "
+          "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN replace(replace(price, '$', ''), ',', '') END "
+          "AS DECIMAL(12,2))")
+
+CALENDAR_PRICE_TREND_SQL = f"""
+WITH n AS (
+  SELECT l.city, {q.month_of('c.date')} AS month, {_PRICE.replace('price', 'c.price')} AS price
+  FROM calendar c JOIN {q.VALID_LISTINGS} l ON c.listing_id = l.listing_id
+  WHERE c.available = 't' AND {q.real_day('c.date')})
+SELECT city, month, count(*) AS nights, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM n WHERE price IS NOT NULL GROUP BY 1, 2
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT reviewer_id, count(*) AS reviews, count(DISTINCT listing_id) AS listings,
+       min({q.month_of('date')}) AS first_month, max({q.month_of('date')}) AS last_month
+FROM reviews WHERE reviewer_id IS NOT NULL GROUP BY 1
+"""

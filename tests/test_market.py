@@ -44,3 +44,12 @@ def test_price_parsing_skips_text(spark):
     row = market.price_by_city_room_type(df).first()
     assert (row.listings, row.mean_price) == (2, 505.0)
     assert Decimal(str(row.median)) in (Decimal("10.0"), Decimal("1000.0"))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("run,sql", [(market.run_calendar_price_trend, market.CALENDAR_PRICE_TREND_SQL),
+                                     (market.run_reviewer_activity, market.REVIEWER_ACTIVITY_SQL)],
+                         ids=["calendar_price_trend", "reviewer_activity"])
+def test_trend_and_activity_match_sql(spark, request, folder, run, sql):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(run(spark, root), root, sql)
