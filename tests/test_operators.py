@@ -25,6 +25,7 @@ def test_lookup_keeps_latest_row_and_optional_default(spark):
 
 
 def test_enrich_with_fallback(spark):
+    # Made-up facts for the test: listing 9 is unknown.
     facts = spark.createDataFrame([(1, "a"), (9, "b")], "listing_id bigint, v string")
     lookup = rel.build_lookup(_listings(spark), "city")
     got = {r.listing_id: (r.city, r.found) for r in
@@ -33,6 +34,7 @@ def test_enrich_with_fallback(spark):
 
 
 def test_counts_and_preview(spark):
+    # Made-up calendar flags for the test.
     df = spark.createDataFrame([(1, "t"), (1, "f"), (2, "f"), (2, "f"), (3, None)], "listing_id bigint, available string")
     assert sorted(map(tuple, rel.count_by(df, "available").collect()), key=repr) == \
         sorted([("t", 1), ("f", 3), (None, 1)], key=repr)
@@ -65,6 +67,7 @@ def test_room_type_labels(spark):
 
 
 def test_sql_over_views_and_emit(spark):
+    # Made-up calendar flags for the test.
     df = spark.createDataFrame([(1, "t"), (2, "f")], "listing_id bigint, available string")
     got = sql_over_views(spark, {"calendar": df}, "SELECT count(*) AS n FROM calendar WHERE available = 'f'")
     assert got.first().n == 1
@@ -115,6 +118,7 @@ def test_row_level_cleaning_operators(spark):
 def test_semi_join_and_rank_columns(spark):
     from staylens.functions.words import without_stop_words
 
+    # Made-up listing references for the test: 5 is unknown.
     facts = spark.createDataFrame([(1,), (1,), (5,)], "listing_id bigint")
     known = rel.listing_dim(_listings(spark))
     assert sorted(r.listing_id for r in rel.keep_known_listings(facts, known).collect()) == [1, 1]

@@ -48,6 +48,7 @@ def test_short_names_count_characters(spark):
 
 
 def test_valid_ids_drop_junk(spark):
+    # Made-up listing ids for the test: junk forms and valid ones.
     junk = ["", "id", "-1", "1.0", "x4", " 42", "42 ", "4\n", "４２", None]
     good = ["7", "007", "3000000000"]
     df = spark.createDataFrame([(v, "c", "n") for v in junk + good], "id string, city string, name string")
