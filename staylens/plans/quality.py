@@ -66,6 +66,17 @@ def duplicate_listing_ids(listings: DataFrame) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+def calendar_conflicts(calendar: DataFrame) -> DataFrame:
+    """Listing-night pairs that occur more than once in the calendar, with
+    their row count and the distinct flags and prices they carry (sorted,
+    NULL left out), so flipped flags and repriced nights stand out."""
+    return (calendar.groupBy("listing_id", "date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.array_sort(F.collect_set("available")).alias("flags"),
+                 F.array_sort(F.collect_set("price")).alias("prices"))
+            .where(F.col("rows") > 1))
+
+
 def orphan_listing_refs(reviews: DataFrame, calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Reviews and calendar rows whose listing id is not a known listing.
 
@@ -183,6 +194,10 @@ def run_duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_listing_ids(Tables(spark, root).listings())
 
 
+def run_calendar_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return calendar_conflicts(Tables(spark, root).calendar())
+
+
 def run_orphan_listing_refs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return orphan_listing_refs(t.reviews(), t.calendar(), t.listings())
@@ -275,6 +290,12 @@ SELECT listing_id AS id, count(*) AS rows, list_sort(list_distinct(list(city)))
 FROM {q.VALID_LISTINGS} GROUP BY 1 HAVING count(*) > 1
 """
 
+CALENDAR_CONFLICTS_SQL = """
+SELECT listing_id, date, count(*) AS rows, list_sort(list_distinct(list(available))) AS flags,
+       list_sort(list_distinct(list(price))) AS prices
+FROM calendar GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
 ORPHAN_LISTING_REFS_SQL = f"""
 SELECT 'reviews' AS source, listing_id, count(*) AS n FROM reviews
 WHERE listing_id NOT IN (SELECT listing_id FROM {q.VALID_LISTINGS}) GROUP BY 2

@@ -9,6 +9,7 @@ CASES = [
     (qa.run_record_inspection, qa.RECORD_INSPECTION_SQL),
     (qa.run_duplicate_listing_ids, qa.DUPLICATE_LISTING_IDS_SQL),
     (qa.run_orphan_listing_refs, qa.ORPHAN_LISTING_REFS_SQL),
+    (qa.run_calendar_conflicts, qa.CALENDAR_CONFLICTS_SQL),
     (qa.run_valid_listing_ids, qa.VALID_LISTING_IDS_SQL),
     (qa.run_short_name_listings, qa.SHORT_NAME_LISTINGS_SQL),
     (qa.run_listing_prices, qa.LISTING_PRICES_SQL),
