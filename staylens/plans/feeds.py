@@ -49,7 +49,7 @@ def late_arrivals(feed: DataFrame, name: str, block: int = 100_000) -> DataFrame
     over the small block table gives the stamp to beat at each block's
     start, and a window within each block finishes the job.
     """
-    rows = feed.select("msg_id", "ingest_ts", F.floor(F.col("msg_id") / F.lit(block)).alias("blk"))
+    rows = feed.select("msg_id", "ingest_ts", F.expr(f"msg_id div {int(block)}").alias("blk"))
     blocks = rows.groupBy("blk").agg(F.max("ingest_ts").alias("blk_max"))
     before = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select("blk", F.max("blk_max").over(before).alias("carry"))

@@ -153,7 +153,7 @@ def comments_by_listing_blocks(reviews: DataFrame, block: int = 100_000) -> Data
     more than ``block`` comments however hot the listing; concatenating the
     pieces in ``block_no`` order with ``,`` gives ``comments_by_listing``.
     """
-    keyed = reviews.withColumn("block_no", F.floor(F.col("id") / F.lit(block)).cast("bigint"))
+    keyed = reviews.withColumn("block_no", F.expr(f"id div {int(block)}"))
     items = F.array_sort(F.collect_list(F.struct(F.col("id").alias("o"), F.col("comments").alias("v"))))
     return (keyed.where(F.col("comments").isNotNull())
             .groupBy("listing_id", "block_no")
@@ -403,7 +403,7 @@ FROM reviews WHERE comments IS NOT NULL GROUP BY 1
 """
 
 COMMENTS_BY_LISTING_BLOCKS_SQL = """
-SELECT listing_id, CAST(floor(id / 100000) AS BIGINT) AS block_no,
+SELECT listing_id, CAST(trunc(id / 100000) AS BIGINT) AS block_no,
        string_agg(comments, ',' ORDER BY id, comments) AS text, count(*) AS reviews
 FROM reviews WHERE comments IS NOT NULL GROUP BY 1, 2
 """
