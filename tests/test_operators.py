@@ -209,3 +209,34 @@ def test_typed_csv_counts_agree_with_rows(spark):
     rows, rejects = scan_csv_typed(spark, folder, "listing_id bigint, id bigint, date string", ["listing_id", "id"])
     assert rows.count() == len(rows.collect()) == 1
     assert rejects.count() == len(rejects.collect()) == 2
+
+
+def test_land_city_dumps_rerun_replaces(spark):
+    import gzip
+
+    from staylens.sources.csv import land_city_dumps
+
+    root = tempfile.mkdtemp(prefix="dumps-")
+    out = tempfile.mkdtemp(prefix="landed-")
+    # Made-up review dumps for the test; one record spans two lines, one id is not a number.
+    for city, text in (("austin", '1,10,2018-01-01,5,Ann,"great, ""quiet""\nflat"\n'),
+                       ("boston", "2,11,2018-01-02,6,Bo,ok\n2,x,2018-01-03,7,Cy,bad id\n")):
+        os.makedirs(os.path.join(root, city))
+        with gzip.open(os.path.join(root, city, "reviews.csv.gz"), "wt") as fh:
+            fh.write("listing_id,id,date,reviewer_id,reviewer_name,comments\n" + text)
+    schema = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
+    for _ in range(2):
+        landed = land_city_dumps(spark, root, "reviews", schema, ["listing_id", "id"],
+                                 os.path.join(out, "t"), os.path.join(out, "q"))
+    rows = sorted(map(tuple, landed.collect()))
+    assert rows == [(1, 10, "2018-01-01", 5, "Ann", 'great, "quiet"\nflat', "austin"),
+                    (2, 11, "2018-01-02", 6, "Bo", "ok", "boston")]
+    assert spark.read.parquet(os.path.join(out, "q")).count() == 1
+
+
+def test_command_line_runner(spark, sf001, capsys):
+    from staylens.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    main(["calendar.booked_listing_count", sf001, "--out", out])
+    assert spark.read.parquet(out).first().n > 0
