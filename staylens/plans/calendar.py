@@ -77,21 +77,32 @@ def nights_by_flag(calendar: DataFrame) -> DataFrame:
 REPORT_ATTRS = ("name", "room_type", "property_type", "neighborhood_overview", "city")
 
 
+def booked_nights_by(calendar: DataFrame, listings: DataFrame, *by: str) -> DataFrame:
+    """Booked nights (NULL if none) per any grouping of listing attributes,
+    ``id`` and ``month``.
+
+    With ``month`` in the grouping, nights without a real date are left out.
+    Nights are reduced per listing (and month) before the listings join.
+    """
+    keys = ["listing_id"] + (["month"] if "month" in by else [])
+    nights = calendar.select("listing_id", "available", month_key("date").alias("month"))
+    if "month" in by:
+        nights = nights.where(F.col("month").isNotNull())
+    per_listing = nights.groupBy(*keys).agg(conditional_count(is_booked()).alias("n"))
+    attrs = [c for c in by if c not in ("id", "month")]
+    joined = join_listings(per_listing, listing_dim(listings, *attrs))
+    groups = [F.col("listing_id").alias("id") if c == "id" else F.col(c) for c in by]
+    return joined.groupBy(*groups).agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def booked_nights_report(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Booked nights per listing row's descriptive attributes (NULL if none)."""
-    per_listing = calendar.groupBy("listing_id").agg(conditional_count(is_booked()).alias("n"))
-    dim = listing_dim(listings, *REPORT_ATTRS)
-    return (join_listings(per_listing, dim)
-            .groupBy(F.col("listing_id").alias("id"), *REPORT_ATTRS)
-            .agg(F.sum("n").cast("bigint").alias("n")))
+    return booked_nights_by(calendar, listings, "id", *REPORT_ATTRS)
 
 
 def booked_nights_by_city_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Booked nights per city and month; NULL where the month has none booked."""
-    per_listing = nights_per_listing_month(calendar)
-    return (join_listings(per_listing, listing_dim(listings, "city"))
-            .groupBy("city", "month")
-            .agg(F.sum("booked").cast("bigint").alias("n")))
+    return booked_nights_by(calendar, listings, "city", "month")
 
 
 def city_month_occupancy(calendar: DataFrame, listings: DataFrame) -> DataFrame:

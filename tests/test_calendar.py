@@ -50,3 +50,14 @@ def test_approx_booked_count_within_bounds(spark, request, folder):
             assert got[month] == n
         else:
             assert abs(got[month] - n) <= 0.05 * n
+
+
+def test_booked_nights_by_any_grouping(spark, odd):
+    t = c.Tables(spark, odd)
+    by_state = c.booked_nights_by(t.calendar(), t.listings(), "state", "month")
+    want = duck_rows(odd, f"""
+        SELECT l.state, {c.q.month_of('n.date')} AS month,
+               CAST(sum(CASE WHEN n.available = 'f' THEN 1 END) AS BIGINT) AS n
+        FROM calendar n JOIN {c.q.VALID_LISTINGS} l ON n.listing_id = l.listing_id
+        WHERE {c.q.real_day('n.date')} GROUP BY 1, 2""")
+    assert sorted(map(tuple, by_state.collect()), key=repr) == sorted(want, key=repr)
