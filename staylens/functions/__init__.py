@@ -10,6 +10,8 @@ from staylens.functions.money import money_to_decimal
 from staylens.functions.words import (
     STOP_WORDS,
     TOKENIZER_STOP_WORDS,
+    case_kept_pieces,
+    normalized_pieces,
     normalized_words,
     raw_tokens,
     token_run_count,
@@ -19,11 +21,13 @@ from staylens.functions.words import (
 __all__ = [
     "STOP_WORDS",
     "TOKENIZER_STOP_WORDS",
+    "case_kept_pieces",
     "digit_id",
     "is_digit_id",
     "money_to_decimal",
     "month_key",
     "month_no",
+    "normalized_pieces",
     "normalized_words",
     "raw_tokens",
     "real_date",
