@@ -41,12 +41,16 @@ def shell_session_report(spark: SparkSession, root: str) -> DataFrame:
     for name in ("listings", "reviews", "calendar"):
         tables[name].printSchema()
     timings = []
-    for step, sql in SESSION_SQL.items():
-        start = time.perf_counter()
-        result = sql_over_views(spark, tables, sql)
-        rows = result.count()
-        result.show(20, truncate=False)
-        timings.append((step, rows, round(time.perf_counter() - start, 3)))
+    try:
+        for step, sql in SESSION_SQL.items():
+            start = time.perf_counter()
+            result = sql_over_views(spark, tables, sql)
+            rows = result.count()
+            result.show(20, truncate=False)
+            timings.append((step, rows, round(time.perf_counter() - start, 3)))
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
     return spark.createDataFrame(timings, "step string, rows bigint, seconds double")
 
 
