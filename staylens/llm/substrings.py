@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrays import edges_of_runs, expand
 from staylens.llm.fm_index import PassageIndex
-from staylens.llm.text import encoded, read_documents, words_in
+from staylens.llm.storage import stored
+from staylens.llm.text import read_documents, words_in
 from staylens.llm.word_hashes import RangeHasher, hashed_words, mixed, slices
-from staylens.session import checkpoint_root
 
 WINDOW = 50
 ANCHOR_WORDS = 8
@@ -82,24 +82,27 @@ def cut_passages(docs: DataFrame) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the ``wanted`` passages (anchor, passage, doc_id, start, windows)."""
+    """The words of the ``wanted`` passages (anchor, passage, doc_id, start, windows, crowded)."""
     lists = wanted.groupBy(F.col("doc_id").alias("owner")).agg(
-        F.collect_list(F.struct("anchor", "passage", "start", "windows")).alias("parts"))
+        F.collect_list(F.struct("anchor", "passage", "start", "windows", "crowded")).alias("parts"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["parts"]):
-                words = words_in(text)
-                rows = [(p["anchor"], p["passage"], doc_id, b" ".join(
-                    words[p["start"]:p["start"] + p["windows"] + WINDOW - 1]).decode()) for p in parts]
-                yield pd.DataFrame(rows, columns=["anchor", "passage", "doc_id", "words"])
+            words, parts = [], batch["anchor"].str.len().to_numpy(np.int64)
+            for text, starts, windows in zip(batch["text"], batch["start"], batch["windows"]):
+                own = words_in(text)
+                words += [b" ".join(own[s:e]) for s, e in zip(starts.tolist(), (starts + windows + WINDOW - 1).tolist())]
+            columns = {c: np.concatenate(batch[c].to_numpy()) for c in ("anchor", "passage", "crowded")} if len(batch) else {}
+            yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), parts),
+                                "words": [w.decode() for w in words]})
 
-    joined = docs.select("doc_id", "text").join(lists, docs["doc_id"] == lists["owner"])
-    return joined.select("doc_id", "text", "parts").mapInPandas(
-        run, "anchor long, passage long, doc_id long, words string")
+    joined = docs.join(lists, docs["doc_id"] == lists["owner"])
+    return joined.select("doc_id", "text", "parts.anchor", "parts.passage", "parts.start", "parts.windows",
+                         "parts.crowded").mapInPandas(
+        run, "anchor long, passage long, crowded boolean, doc_id long, words string")
 
 
-FOUND = "passage long, offset int, first_doc long"
+FOUND = "passage long, offset int, windows int, first_doc long"
 
 
 def _search_shards(passages: DataFrame) -> DataFrame:
@@ -108,11 +111,16 @@ def _search_shards(passages: DataFrame) -> DataFrame:
         words, sizes = hashed_words(shard["words"].tolist())
         index = PassageIndex(words, sizes, shard["doc_id"].to_numpy(), WINDOW)
         passage, offset, owner = index.first_owners()
-        return pd.DataFrame({"passage": shard["passage"].to_numpy()[passage], "offset": offset, "first_doc": owner})
+        order = np.lexsort((offset, passage))
+        passage, owner = passage[order], owner[order]  # one row for neighbouring windows of the same document
+        runs = np.flatnonzero(np.append(True, (passage[1:] != passage[:-1]) | (owner[1:] != owner[:-1])))
+        return pd.DataFrame({"passage": shard["passage"].to_numpy()[passage[runs]], "offset": offset[order][runs],
+                             "windows": np.diff(np.append(runs, len(order))), "first_doc": owner[runs]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:  # sorted by anchor; a shard ends between two anchors
+            batch = batch[~batch["crowded"]]
             anchors = batch["anchor"].to_numpy()
             bounds = edges_of_runs(anchors)
             lengths = batch["words"].str.count(" ").to_numpy() + 1
@@ -125,13 +133,14 @@ def _search_shards(passages: DataFrame) -> DataFrame:
         if waiting:
             yield search(pd.concat(waiting))
 
-    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(run, FOUND)
+    return passages.sortWithinPartitions("anchor").mapInPandas(run, FOUND)
 
 
 def _search_windows(passages: DataFrame) -> DataFrame:
     """The same answer for passages of crowded anchors, from a grouped minimum over single windows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[batch["crowded"]]
             words, sizes = hashed_words(batch["words"].tolist())
             row, offset = expand(sizes - WINDOW + 1)
             at = (np.cumsum(sizes) - sizes)[row] + offset
@@ -140,38 +149,44 @@ def _search_windows(passages: DataFrame) -> DataFrame:
                                 "window": RangeHasher(words)(at, at + WINDOW).view(np.int64)})
 
     windows = passages.mapInPandas(run, "passage long, offset int, doc_id long, window long")
-    first = windows.groupBy(F.col("window").alias("same")).agg(F.min("doc_id").alias("first_doc"))
-    return windows.join(first, windows["window"] == first["same"]).select("passage", "offset", "first_doc")
+    first = windows.groupBy(F.col("window").alias("same")).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last"))
+    first = stored(first.filter("first_doc < last").select("same", "first_doc"))
+    earlier = (windows["window"] == first["same"]) & (first["first_doc"] < windows["doc_id"])
+    return windows.join(first, earlier).select("passage", "offset", F.lit(1).alias("windows"), "first_doc")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, ranges): the word ranges of each document that an earlier document has.
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, covered): runs of each document's windows that an earlier document has.
 
-    Ranges are (start, end) in words, end exclusive, and can overlap.
+    A run has its ``first`` word and its number of ``windows``.
     Documents without any are absent.
     """
-    checkpoint_root(docs.sparkSession)
-    passages = cut_passages(docs).checkpoint()
-    shared = passages.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
-        "low < high").select(F.col("anchor").alias("shared"))
-    passages = passages.join(shared, passages["anchor"] == shared["shared"], "left_semi").checkpoint()
-    distinct = passages.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "start", "windows")).alias("o"))
-    texts = _texts_of(docs, distinct.select("anchor", "passage", "o.*")).checkpoint()
-    crowded = texts.groupBy(F.col("anchor").alias("crowded")).count().filter(F.col("count") > CROWDED).select("crowded")
-    by_anchor = texts["anchor"] == crowded["crowded"]
-    found = _search_shards(texts.join(crowded, by_anchor, "left_anti")).union(
-        _search_windows(texts.join(crowded, by_anchor, "left_semi")))
-    runs = found.groupBy(F.col("passage").alias("same"), "first_doc").agg(F.collect_list("offset").alias("offsets"))
+    passages = stored(cut_passages(docs))
+    # Join sides are stored, so that Spark can split the partition of a very common anchor.
+    shared = stored(passages.groupBy(F.col("anchor").alias("shared")).agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("shared"))
+    passages = stored(passages.join(shared, passages["anchor"] == shared["shared"], "left_semi"))
+    distinct = stored(passages.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "start", "windows")).alias("o")))
+    crowded = stored(distinct.groupBy(F.col("anchor").alias("a")).agg(
+        (F.count("*") > CROWDED).alias("crowded")).filter("crowded"))
+    wanted = distinct.join(crowded, distinct["anchor"] == crowded["a"], "left").select(
+        "anchor", "passage", "o.*", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    # Both searches read the same exchange; each skips the other's passages.
+    texts = _texts_of(docs, wanted).repartition(F.expr("if(crowded, passage, anchor)"))
+    own = wanted.filter("crowded").select("passage", F.lit(0).alias("offset"), "windows", F.col("doc_id").alias("first_doc"))
+    found = _search_shards(texts).union(_search_windows(texts)).union(own)
+    runs = found.groupBy(F.col("passage").alias("same"), "first_doc").agg(
+        F.collect_list(F.struct("offset", "windows")).alias("runs"))
     hits = passages.join(runs, (passages["passage"] == runs["same"]) & (runs["first_doc"] < passages["doc_id"]))
-    return hits.select("doc_id", F.explode("offsets").alias("offset"), "start").groupBy("doc_id").agg(
-        F.collect_list(F.col("start") + F.col("offset")).alias("starts"))
+    return hits.select("doc_id", "start", F.explode("runs").alias("run")).groupBy("doc_id").agg(
+        F.collect_list(F.struct((F.col("start") + F.col("run.offset")).alias("first"), "run.windows")).alias("covered"))
 
 
-def uncovered(words: list[bytes], starts: np.ndarray) -> list[bytes]:
-    """The words outside all windows that begin at ``starts``."""
+def uncovered(words: list[bytes], first: np.ndarray, windows: np.ndarray) -> list[bytes]:
+    """The words outside all runs of windows."""
     edge = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + WINDOW, -1)
+    np.add.at(edge, first, 1)
+    np.add.at(edge, first + windows + WINDOW - 1, -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(edge)[:-1] == 0).tolist()]
 
 
@@ -184,15 +199,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"]):
+            for doc_id, text, first, windows in zip(batch["doc_id"], batch["text"], batch["first"], batch["windows"]):
                 words = words_in(text)
-                kept = words if starts is None else uncovered(words, np.asarray(starts))
+                kept = words if first is None else uncovered(words, first, windows)
                 rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    ranges = repeated_ranges(docs).withColumnRenamed("doc_id", "repeated")
-    joined = docs.select("doc_id", "text").join(ranges, docs["doc_id"] == ranges["repeated"], "left")
-    return joined.select("doc_id", "text", "starts").mapInPandas(
+    docs = docs.select("doc_id", "text").filter("doc_id is not null")  # one plan for both joins: the text is shuffled once
+    repeated = repeated_windows(docs).withColumnRenamed("doc_id", "repeated")
+    joined = docs.join(repeated, docs["doc_id"] == repeated["repeated"], "left")
+    return joined.select("doc_id", "text", "covered.first", "covered.windows").mapInPandas(
         run, "doc_id long, n_words long, n_removed long, kept string")
 
 
