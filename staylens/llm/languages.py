@@ -87,10 +87,12 @@ def learn(labelled: Iterator[tuple[str, str]]) -> LanguageModel:
 
 def fit(docs: DataFrame, language: str = "lang", documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from a bounded random choice of labelled documents, the same for the same table."""
-    chosen = docs.filter(F.col(language).isNotNull() & F.col("text").isNotNull()).select(
+    labelled = docs.filter(F.col(language).isNotNull() & F.col("text").isNotNull()).select(
         F.xxhash64("doc_id").alias("order"), "text", F.col(language).alias("language"))
-    rows = chosen.orderBy("order", "text").limit(documents).collect()
-    return learn((r.text, r.language) for r in rows)
+    last = labelled.select("order").orderBy("order").limit(documents).agg(F.max("order")).first()[0]
+    if last is None:
+        return learn(iter(()))
+    return learn((r.text, r.language) for r in labelled.filter(F.col("order") <= last).orderBy("order").collect())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
