@@ -9,9 +9,11 @@ of pair-encoding models follow from them.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from staylens.llm.text import read_documents
 from staylens.llm.word_hashes import slices
 
 SPACE = "▁"  # the mark that stands for a space inside pieces
+CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, PAIRS = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
@@ -114,7 +117,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
     if not any(SPACE in piece.lstrip(SPACE) for piece, _, _ in model.pieces):
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(CHUNK.pattern), "isolated")
     own = [AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == USER_DEFINED]
     if own:
         tokenizer.add_tokens(own)
@@ -128,35 +131,41 @@ class PieceCoder:
     """Encodes and decodes batches of texts with one model.
 
     Texts are cut into chunks that the model never joins.  Most chunks recur, so only
-    those not seen lately are encoded, all at once and on as many threads as
-    the library is given.
+    new ones are encoded, all at once and on as many threads as the library
+    is given.
     """
 
-    KNOWN_CHUNKS = 500_000  # bounds the memory for chunks seen lately
+    KNOWN_CHUNKS = 200_000  # bounds the memory for remembered chunks
 
     def __init__(self, data: bytes):
         model = read_model(data)
         self.whole = build_tokenizer(model)
+        plain = not model.charsmap and not model.squeeze_spaces
+        self.prefix = SPACE if model.dummy_prefix else ""
+        self.normalize = self._only_spaces if plain else self.whole.normalizer.normalize_str
+        self.cut = CHUNK.findall if self.whole.pre_tokenizer else lambda text: [text]
         self.chunks = Tokenizer.from_str(self.whole.to_str())
         self.chunks.normalizer = normalizers.Sequence([])
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, list[int]] = {}
+
+    def _only_spaces(self, text: str) -> str:
+        """What the normalizer does for a model without a character map, at a fraction of its cost."""
+        return self.prefix + text.replace(" ", SPACE) if text else ""
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
         if not texts:
             return []
-        normalize, cut = self.whole.normalizer.normalize_str, self.whole.pre_tokenizer
-        split = [[c for c, _ in cut.pre_tokenize_str(normalize(t))] if cut else [normalize(t)] for t in texts]
+        split = [self.cut(self.normalize(t)) for t in texts]
         flat_chunks = [c for own in split for c in own]
         distinct = {c: i for i, c in enumerate(dict.fromkeys(flat_chunks))}
         codes = np.fromiter(map(distinct.__getitem__, flat_chunks), np.int64, len(flat_chunks))
-        if len(self.known) > self.KNOWN_CHUNKS:
-            self.known = {}
         new = [c for c in distinct if c not in self.known]
-        for chunk, encoding in zip(new, self.chunks.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoding.ids, np.int32)
-        ids = [self.known[c] for c in distinct]
-        flat, sizes = np.concatenate([np.zeros(0, np.int32), *ids]), np.array([len(i) for i in ids], np.int64)
+        fresh = {c: e.ids for c, e in zip(new, self.chunks.encode_batch_fast(new, add_special_tokens=False))}
+        ids = [fresh[c] if c in fresh else self.known[c] for c in distinct]
+        if len(self.known) < self.KNOWN_CHUNKS:  # frequent chunks come early, so the first ones stay
+            self.known |= fresh
+        flat, sizes = np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
         item, rank = expand(sizes[codes])
         tokens = flat[(np.cumsum(sizes) - sizes)[codes][item] + rank]
         ends = np.concatenate(([0], np.cumsum(sizes[codes])))[np.cumsum([len(own) for own in split])]
@@ -174,33 +183,33 @@ def check_parity(coder: PieceCoder, data: bytes, texts: list[str]) -> None:
             raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:80]!r}")
 
 
-def encode_documents(docs: DataFrame, model_file: str, parity_texts: int = 100) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, parity_texts: int = 100, threads: int = 2) -> DataFrame:
     """(doc_id, ids, round_trip) for every document.
 
     ``round_trip`` tells whether decoding the ids gives the text back; it is
     false for texts that hold the space mark itself.  A null text has null
     ids.  Every task first compares ``parity_texts`` of its texts with the
-    original library and fails on a difference.
+    original library and fails on a difference.  ``threads`` is the number of
+    threads that encode a task's batches.
     """
     with open(model_file, "rb") as file:
         data = file.read()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["RAYON_NUM_THREADS"] = str(threads)  # read when the library starts its threads
         coder, checked = PieceCoder(data), False
         for batch in batches:
-            known = batch["text"].notna().to_numpy()
-            texts = batch["text"][known].tolist()
             if not checked:
-                check_parity(coder, data, texts[:parity_texts])
+                check_parity(coder, data, batch["text"].dropna().head(parity_texts).tolist())
                 checked = True
-            column = np.full(len(batch), None, dtype=object)
-            same = np.full(len(batch), None, dtype=object)
-            rows = np.flatnonzero(known)
-            for part in slices([len(t) for t in texts]):
-                ids = coder.encode(texts[part])
-                for row, own, text, back in zip(rows[part], ids, texts[part], coder.decode(ids)):
-                    column[row], same[row] = own, text == back
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": column, "round_trip": same})
+            for part in slices(batch["text"].str.len().fillna(0).tolist()):
+                rows = batch.iloc[part]
+                texts = rows["text"].dropna().tolist()
+                ids = coder.encode(texts)
+                coded = iter(zip(ids, [text == back for text, back in zip(texts, coder.decode(ids))]))
+                pairs = [next(coded) if known else (None, None) for known in rows["text"].notna()]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": [i for i, _ in pairs],
+                                    "round_trip": [same for _, same in pairs]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, round_trip boolean")
 
