@@ -46,14 +46,18 @@ def _parse(feed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Parse every payload once and read the type of each field once.
 
     Later projections refer to these columns, so the JSON work is not
-    repeated per output column.  A payload is one object when it parses and
-    its text starts with ``{`` and ends with ``}`` (an array or a bare value
-    cannot).
+    repeated per output column.  Payloads are parsed as the only element of an
+    array, so text after a complete object is noticed.  A payload is one
+    object when that works and it starts with ``{`` and ends with ``}``.  JSON
+    leaves repeated field names open; such a payload is rejected.
     """
-    parsed = feed.select("msg_id", "ingest_ts", "payload", F.try_parse_json("payload").alias("_v"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    parsed = feed.select("msg_id", "ingest_ts", "payload", listed.alias("_all")).select(
+        "msg_id", "ingest_ts", "payload", F.try_variant_get("_all", "$[0]", "variant").alias("_v"),
+        F.try_variant_get("_all", "$[1]", "variant").isNull().alias("_single"))
     return parsed.select(
         "*",
-        (F.col("_v").isNotNull() & _braced(F.col("payload"))).alias("_object"),
+        (F.col("_v").isNotNull() & F.col("_single") & _braced(F.col("payload"))).alias("_object"),
         *[_kind_of(f).alias(f"_k_{f}") for f in fields])
 
 

@@ -91,6 +91,15 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _plain_text(field) -> Column:
+    """A value as text; numbers never in exponent form."""
+    value = F.col(f"`{field.name}`")
+    if field.dataType.typeName() not in ("double", "float"):
+        return value.cast("string")
+    plain = F.regexp_replace(value.cast("string").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(value.cast("string").contains("E"), F.coalesce(plain, value.cast("string"))).otherwise(value.cast("string"))
+
+
 def inspect_records(df: DataFrame, key: str, keys: Column | Sequence[str] | None,
                     order_by: Sequence[str]) -> DataFrame:
     """Every column of the chosen rows as ``(key, row_no, column_name,
@@ -105,6 +114,6 @@ def inspect_records(df: DataFrame, key: str, keys: Column | Sequence[str] | None
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = chosen.withColumn("_row_no", F.row_number().over(w).cast("int"))
     cells = [F.struct(F.lit(f.name).alias("column_name"), F.lit(simple_type(f.dataType)).alias("data_type"),
-                      F.col(f"`{f.name}`").cast("string").alias("value"))
+                      _plain_text(f).alias("value"))
              for f in df.schema.fields]
     return numbered.select(F.col(key).alias(key), F.col("_row_no").alias("row_no"), F.inline(F.array(*cells)))

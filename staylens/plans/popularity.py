@@ -115,14 +115,16 @@ def partition_reviews_by_city(reviews: DataFrame, listings: DataFrame, path: str
     Rows are range-partitioned on ``(city, id)`` before the write: the
     sampled range boundaries cut a city holding a quarter of all reviews
     into as many writer tasks as its size needs, while small cities share a
-    task, so files stay few and evenly sized.
+    task, so files stay few and evenly sized.  Folders are named by
+    ``city_key``; ``city`` itself stays in the rows, since a folder name cannot
+    tell an empty city from a missing one.
     """
     rows = reviews_with_listing(reviews, listings).select(
         "id", "listing_id", "city", month_key("date").alias("month"))
-    (rows.repartitionByRange(F.col("city"), F.col("id"))
-         .write.mode("overwrite").partitionBy("city").parquet(path))
+    (rows.repartitionByRange(F.col("city"), F.col("id")).withColumn("city_key", F.col("city"))
+         .write.mode("overwrite").partitionBy("city_key").parquet(path))
     spark = reviews.sparkSession
-    back = spark.read.schema("id bigint, listing_id bigint, month string, city string").parquet(path)
+    back = spark.read.schema("id bigint, listing_id bigint, city string, month string, city_key string").parquet(path)
     return back.select("id", "listing_id", "city", "month")
 
 
@@ -172,14 +174,14 @@ def run_export_popularity_report(spark: SparkSession, root: str) -> DataFrame:
     from staylens.session import job_dir
 
     t = Tables(spark, root)
-    return export_popularity_report(t.reviews(), t.listings(), job_dir(spark, "popularity_report"))
+    return export_popularity_report(t.reviews(), t.listings(), job_dir(spark, "popularity_report", root))
 
 
 def run_partition_reviews_by_city(spark: SparkSession, root: str) -> DataFrame:
     from staylens.session import job_dir
 
     t = Tables(spark, root)
-    return partition_reviews_by_city(t.reviews(), t.listings(), job_dir(spark, "reviews_by_city"))
+    return partition_reviews_by_city(t.reviews(), t.listings(), job_dir(spark, "reviews_by_city", root))
 
 
 # --- the same results stated in SQL (DuckDB, over views named after the tables)

@@ -223,7 +223,7 @@ def run_clean_listings(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_listings(Tables(spark, root).listings())
     cleaned.printSchema()
     null_profile(cleaned).select("column_name", "nulls").show(truncate=False)
-    path = job_dir(spark, "clean_listings")
+    path = job_dir(spark, "clean_listings", root)
     cleaned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -239,7 +239,7 @@ def run_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     before = null_profile(reviews).select("column_name", F.col("nulls").alias("before"), "rows")
     after = null_profile(cleaned).select("column_name", F.col("nulls").alias("after"))
     before.join(after, "column_name").show(truncate=False)
-    write_csv(cleaned, job_dir(spark, "clean_reviews"))
+    write_csv(cleaned, job_dir(spark, "clean_reviews", root))
     return cleaned
 
 
@@ -261,14 +261,14 @@ def run_sample_dumps(spark: SparkSession, root: str) -> DataFrame:
     from staylens.session import job_dir
 
     t = Tables(spark, root)
-    paths = write_sampled_dumps(t.listings(), t.reviews(), t.calendar(), job_dir(spark, "sample_dumps"))
+    paths = write_sampled_dumps(t.listings(), t.reviews(), t.calendar(), job_dir(spark, "sample_dumps", root))
     return spark.read.parquet(paths["reviews"])
 
 
 def run_write_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from staylens.session import job_dir
 
-    return write_csv_roundtrip(Tables(spark, root).listings(), job_dir(spark, "listings_csv"))
+    return write_csv_roundtrip(Tables(spark, root).listings(), job_dir(spark, "listings_csv", root))
 
 
 # --- the same results stated in SQL (DuckDB, over views named after the tables)

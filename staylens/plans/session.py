@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import keep_numeric_ids
-from staylens.operators.partitioning import spread
 from staylens.operators.text import split_words
 from staylens.sources.sql import sql_over_views
 from staylens.sources.tables import Tables
@@ -37,16 +36,17 @@ def shell_session_report(spark: SparkSession, root: str) -> DataFrame:
         "reviews": t.reviews().where(F.col("listing_id") >= 0),
         "calendar": t.calendar().where(F.col("listing_id") >= 0),
     }
-    tables["words"] = split_words(spread(tables["reviews"], "id").select("comments"))
+    tables["words"] = split_words(tables["reviews"].select("comments"))
     for name in ("listings", "reviews", "calendar"):
         tables[name].printSchema()
     timings = []
     try:
         for step, sql in SESSION_SQL.items():
             start = time.perf_counter()
-            result = sql_over_views(spark, tables, sql)
+            result = sql_over_views(spark, tables, sql).persist()
             rows = result.count()
             result.show(20, truncate=False)
+            result.unpersist()
             timings.append((step, rows, round(time.perf_counter() - start, 3)))
     finally:
         for name in tables:

@@ -28,7 +28,6 @@ from staylens.operators.relational import (
     order_by_count,
     top_k,
 )
-from staylens.operators.partitioning import spread
 from staylens.plans import sql_fragments as q
 from staylens.session import checkpoint_root
 from staylens.sources.tables import Tables
@@ -36,7 +35,7 @@ from staylens.sources.tables import Tables
 
 def listing_words(reviews: DataFrame) -> DataFrame:
     """``(listing_id, word)`` per normalized, non-stop word occurrence."""
-    words = spread(reviews, "id").select("listing_id", F.explode(normalized_pieces("comments")).alias("word"))
+    words = reviews.select("listing_id", F.explode(normalized_pieces("comments")).alias("word"))
     return words.where((F.col("word") != F.lit("")) & ~F.col("word").isin(list(STOP_WORDS)))
 
 
@@ -78,7 +77,7 @@ def top_words_per_city(reviews: DataFrame, listings: DataFrame, k: int = 10) ->
 
 def raw_token_stream(reviews: DataFrame) -> DataFrame:
     """Single-space tokens of comments of reviews with a non-negative listing id."""
-    return (spread(reviews.where(F.col("listing_id") >= 0), "id")
+    return (reviews.where(F.col("listing_id") >= 0)
             .select(F.explode(raw_tokens("comments")).alias("word")))
 
 
@@ -96,7 +95,7 @@ def word_frequency_top20(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 def tokenized_comments(reviews: DataFrame) -> DataFrame:
     """Each non-null comment as its case-kept token list."""
-    return (spread(reviews.where(F.col("comments").isNotNull()), "id")
+    return (reviews.where(F.col("comments").isNotNull())
             .select("listing_id", "id", tokenize_case_kept("comments").alias("tokens")))
 
 
@@ -107,7 +106,7 @@ def top_words_wide(reviews: DataFrame, k: int = 5, fill: str = "NA") -> DataFram
     one aggregation, so listings whose comments give no token still get a
     row of ``fill`` values without a separate join.
     """
-    tokens = spread(reviews, "id").select("listing_id", F.explode(case_kept_pieces("comments")).alias("token"))
+    tokens = reviews.select("listing_id", F.explode(case_kept_pieces("comments")).alias("token"))
     tokens = tokens.where((F.col("token") != F.lit("")) & ~F.col("token").isin(list(TOKENIZER_STOP_WORDS)))
     counts = tokens.groupBy("listing_id", "token").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["listing_id"], "n", "token", k).select("listing_id", "rank", "token")
@@ -130,7 +129,7 @@ def format_word_counts(reviews: DataFrame, k: int = 5) -> DataFrame:
 
 def review_token_counts(reviews: DataFrame) -> DataFrame:
     """Words (runs of non-white-space) and characters of each non-null comment."""
-    return (spread(reviews.where(F.col("comments").isNotNull()), "id")
+    return (reviews.where(F.col("comments").isNotNull())
             .select("listing_id", "id", token_run_count("comments").alias("tokens"),
                     F.char_length("comments").cast("int").alias("chars")))
 
@@ -169,7 +168,7 @@ def ml_word_counts(reviews: DataFrame) -> DataFrame:
     not words."""
     from pyspark.ml.feature import StopWordsRemover, Tokenizer
 
-    texts = spread(reviews.where(F.col("comments").isNotNull()), "id").select("listing_id", "comments")
+    texts = reviews.where(F.col("comments").isNotNull()).select("listing_id", "comments")
     tokens = Tokenizer(inputCol="comments", outputCol="raw").transform(texts)
     kept = StopWordsRemover(inputCol="raw", outputCol="words", locale="en").transform(tokens)
     words = kept.select("listing_id", F.explode("words").alias("word")).where(F.col("word") != "")
@@ -275,7 +274,7 @@ def run_top_words_wide(spark: SparkSession, root: str) -> DataFrame:
     from staylens.session import job_dir
     from staylens.sources.csv import read_csv, write_csv
 
-    path = job_dir(spark, "top_words_wide")
+    path = job_dir(spark, "top_words_wide", root)
     write_csv(top_words_wide(Tables(spark, root).reviews()), path)
     schema = "listing_id bigint, w1 string, w2 string, w3 string, w4 string, w5 string"
     return read_csv(spark, path, schema)

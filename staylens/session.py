@@ -7,7 +7,6 @@ can reach.  Only when it is unset (a laptop or a test) do we create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,17 +71,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, job: str, source: str = "", fresh: bool = False) -> str:
     """A folder for one job's tables under the checkpoint root.
 
+    The path depends on the ``source`` data folder: a rerun on the same data
+    overwrites its earlier output, and runs on other data keep theirs.
     ``fresh=True`` gives a new folder per call (for streaming checkpoints that
-    must start empty); otherwise the path is stable so reruns overwrite.
+    must start empty).
     """
     path = f"{checkpoint_root(spark)}/staylens/{job}"
     if fresh:
-        path = f"{path}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+        return f"{path}/{uuid.uuid4().hex}"
+    return f"{path}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}" if source else path

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("listings", "reviews", "calendar", "review_feed", "calendar_feed")
+TABLE_NAMES = ("listings", "reviews", "calendar", "review_feed", "calendar_feed", "calendar_scrapes")
 
 # Declared layouts of the landed tables (the listings dump keeps its 39
 # columns in dump order: zero-based position 21 is city, 27 is room_type).
@@ -27,6 +27,7 @@ LISTINGS_SCHEMA = (
 )
 REVIEWS_SCHEMA = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
 CALENDAR_SCHEMA = "listing_id bigint, date string, available string, price string"
+SCRAPES_SCHEMA = "listing_id bigint, date string, last_scraped string, available string, price string"
 FEED_SCHEMA = "msg_id bigint, ingest_ts timestamp, payload string"
 
 
@@ -35,7 +36,7 @@ def table_path(root: str, name: str) -> str:
 
 
 DECLARED = {"listings": LISTINGS_SCHEMA, "reviews": REVIEWS_SCHEMA, "calendar": CALENDAR_SCHEMA,
-            "review_feed": FEED_SCHEMA, "calendar_feed": FEED_SCHEMA}
+            "review_feed": FEED_SCHEMA, "calendar_feed": FEED_SCHEMA, "calendar_scrapes": SCRAPES_SCHEMA}
 
 
 def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared fixtures: one Spark session, the data folders, and a DuckDB oracle."""
+"""Comparison of query results with DuckDB."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ import math
 import os
 
 import duckdb
-import pytest
 
-from staylens.session import get_session
 from staylens.sources.tables import TABLE_NAMES, table_path
 
 
@@ -16,23 +14,6 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = get_session(master="local[4]", shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return data_dir("odd")
-
-
 def duck_rows(root: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from staylens.plans import calendar as c
 
 CASES = [

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from staylens.plans import feeds as fd
 
 CASES = [

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from staylens.plans import market
 
 

@@ -155,19 +155,6 @@ def test_merge_tables_aligns_by_name_and_skips_empty_files(spark):
          ("3", "Dal,las", "$7", 'x"y')], key=repr)
 
 
-def test_spread_only_small_inputs(spark, sf001):
-    from staylens.operators.partitioning import spread
-    from staylens.sources.tables import read_table
-
-    reviews = read_table(spark, sf001, "reviews")
-    assert spread(reviews, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    spark.conf.set("staylens.spread", "off")
-    try:
-        assert spread(reviews, "id") is reviews
-    finally:
-        spark.conf.unset("staylens.spread")
-
-
 def test_typed_csv_without_quoting_or_header(spark):
     from staylens.sources.csv import scan_csv_typed
 

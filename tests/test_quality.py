@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_rows, normalized
+from table_checks import assert_same_rows, duck_rows, normalized
 from staylens.plans import quality as qa
 
 CASES = [
