@@ -24,8 +24,8 @@ from staylens.llm.components import connected_components
 from staylens.session import checkpoint_root
 
 SIMILARITY = 0.93
-TARGET_RECALL = 0.9999
-CENTROIDS = 24            # per half; the grid has the square of this many cells
+TARGET_RECALL = 0.99  
+CENTROIDS = 10            # per half; the grid has the square of this many cells
 SAMPLE = 5_000            # vectors that the codebooks and the traversal are fitted on
 BLOCK = 2_000             # rows of a cell compared at a time
 
