@@ -1,7 +1,7 @@
 """The landed rental tables.
 
 A data folder holds one Parquet table per name: ``listings``, ``reviews``,
-``calendar``, ``review_feed`` and ``calendar_feed``.  Readers are lazy, so a
+``calendar``, ``calendar_scrapes``, ``review_feed`` and ``calendar_feed``.  Readers are lazy, so a
 report that needs three columns of the 39-column listings dump only reads
 those three (Parquet column pruning) and pushes its filters into the scan.
 """
