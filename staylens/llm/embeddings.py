@@ -6,12 +6,18 @@ visits cells in order of distance until the target recall is reached; how far
 that is was measured on simulated neighbours at the similarity limit.  Whatever
 shares a visited cell is compared exactly, in double precision.
 
+A pair needs to meet only once, so of all cells within reach a vector visits those
+numbered below its own.  Vectors travel in blocks of bounded size, and the
+blocks of a cell meet in an ordinary join: a crowded cell is many rows that
+Spark can spread, never one group in one task.
+
 Equal vectors are reduced to one row with a count first.  Only vectors with the same label
 are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +27,14 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrays import expand
 from staylens.llm.components import connected_components
+from staylens.llm.storage import stored
 from staylens.session import checkpoint_root
 
 SIMILARITY = 0.93
-TARGET_RECALL = 0.99  
+TARGET_RECALL = 0.99
 CENTROIDS = 10            # per half; the grid has the square of this many cells
 SAMPLE = 5_000            # vectors that the codebooks and the traversal are fitted on
-BLOCK = 2_000             # rows of a cell compared at a time
+BLOCK = 1_000             # most vectors of a cell in one row of the join
 
 
 @dataclass
@@ -94,85 +101,138 @@ def fit_index(sample: np.ndarray, similarity: float = SIMILARITY, recall: float
     return index
 
 
-def unit(vectors: pd.Series) -> np.ndarray:
-    """Stacked vectors of length one in double precision."""
-    stacked = np.stack(vectors.to_numpy()).astype(np.float64)
+def unit(stacked: np.ndarray) -> np.ndarray:
+    """The rows at length one, in double precision."""
+    stacked = stacked.astype(np.float64)
     stacked /= np.abs(stacked).max(axis=1, keepdims=True)  # keeps squares of tiny or huge numbers in range
     return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
 
 
-def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links of one cell: per query the number of vectors found, and enough links to connect them."""
-    ids, copies = group["rep"].to_numpy(), group["copies"].to_numpy()
-    vectors, stored = unit(group["embedding"]), np.flatnonzero(group["home"].to_numpy())
-    found = []
-    for q in range(0, len(ids), BLOCK):
-        for s in range(0, len(stored), BLOCK):
-            query, own = np.arange(q, min(q + BLOCK, len(ids))), stored[s:s + BLOCK]
-            close = (vectors[query] @ vectors[own].T >= similarity) & (ids[query][:, None] != ids[own])
-            if close.any():
-                linked = close @ copies[own]
-                a, b = np.nonzero(close)
-                label = np.arange(len(ids))
-                left, right = query[a], own[b]
-                while True:  # smallest row reachable inside this block
-                    low = np.minimum(label[left], label[right])
-                    new = label.copy()
-                    np.minimum.at(new, left, low)
-                    np.minimum.at(new, right, low)
-                    if (new == label).all():
-                        break
-                    label = new
-                part = np.unique(np.concatenate((left, right)))
-                counts = np.zeros(len(ids), np.int64)
-                counts[query] = linked
-                found.append(pd.DataFrame({"rep": ids[part], "links": counts[part], "other": ids[label[part]]}))
-    return pd.concat(found) if found else pd.DataFrame({"rep": [], "links": [], "other": []}).astype(np.int64)
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` items the smallest item it is linked to, directly or not."""
+    label = np.arange(size)
+    while True:
+        low = np.minimum(label[left], label[right])
+        new = label.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(vec_id, n_links, component_id) for every vector.
+def links_between(first: tuple, second: tuple | None, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two blocks, or within the first: (id, vectors linked, an id of the same group).
 
-    ``vectors`` has ``vec_id`` (unique), ``embedding`` (all of one length) and ``label``.  Vectors that
-    are null, zero or have a null or non-finite component, and vectors without
-    a label, link with nothing and are their own component.
+    A block is (ids, copies, unit vectors).  However many pairs are close, each vector gives one row at most.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = vectors.select("vec_id", "embedding", "label").filter(
-        F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
-    reps = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).checkpoint()
-    everyone = vectors.select("vec_id")
-    sample = reps.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("embedding").toPandas()
-    if sample.empty:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    index = fit_index(unit(sample["embedding"]), similarity)
-
-    def place(batches):
+    ids, copies, vectors = first
+    if second is None:
+        left, right = np.nonzero(np.triu(vectors @ vectors.T >= similarity, 1))
+    else:
+        left, right = np.nonzero(vectors @ second[2].T >= similarity)
+        right += len(ids)
+        ids, copies = np.concatenate((ids, second[0])), np.concatenate((copies, second[1]))
+    links = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
+    linked = np.flatnonzero(links)
+    return ids[linked], links[linked], ids[smallest_reachable(len(ids), left, right)[linked]] if len(linked) else linked
+
+
+def _place(reps: DataFrame, index: MultiIndex) -> DataFrame:
+    """``reps`` with the nearest cell of each vector and the lower-numbered cells it visits."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 rows = batch.iloc[at:at + BLOCK]
-                points = unit(rows["embedding"])
+                points = unit(np.stack(rows["embedding"].to_numpy()))
+                homes = index.homes(points)
                 query, cell = index.visits(points)
-                yield rows.iloc[query].assign(cell=cell, home=index.homes(points)[query] == cell)
+                below = cell < homes[query]
+                ends = np.cumsum(np.bincount(query[below], minlength=len(rows)))
+                yield rows.assign(home=homes, visits=np.split(cell[below], ends[:-1]))
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in reps.schema)
+    return reps.mapInPandas(run, f"{fields}, home int, visits array<int>")
+
 
-    kind = reps.schema["embedding"].dataType.simpleString()
-    label = reps.schema["label"].dataType.simpleString()
-    placed = reps.mapInPandas(place, f"label {label}, embedding {kind}, rep long, copies long, cell int, home boolean")
-    found = placed.groupBy("label", "cell").applyInPandas(
-        lambda group: _compare(group, similarity), "rep long, links long, other long").checkpoint()
+def _blocks(placed: DataFrame, visiting: bool) -> DataFrame:
+    """Vectors packed by cell: each in its own cell, or in every cell it visits."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch
+            if visiting:
+                rows = batch.assign(home=batch["visits"]).explode("home").dropna(subset="home")
+            packed = []
+            for (label, cell), own in rows.groupby(["label", "home"]):
+                for at in range(0, len(own), BLOCK):
+                    part = own.iloc[at:at + BLOCK]
+                    packed.append((label, cell, part["rep"].iat[0], part["rep"].to_numpy(np.int64).tobytes(),
+                                   part["copies"].to_numpy(np.int64).tobytes(),
+                                   np.stack(part["embedding"].to_numpy()).astype(np.float64).tobytes()))
+            yield pd.DataFrame(packed, columns=["label", "cell", "block", "ids", "copies", "vectors"])
+
+    label = placed.schema["label"].dataType.simpleString()
+    return placed.mapInPandas(run, f"label {label}, cell int, block long, ids binary, copies binary, vectors binary")
+
+
+def _links(placed: DataFrame, similarity: float) -> DataFrame:
+    """(rep, links, other): vectors linked in some pair of blocks, and enough links to connect them."""
+    near = placed.repartitionByRange("label", "home", "rep").sortWithinPartitions("label", "home", "rep")
+    homes = stored(_blocks(near, visiting=False))  # both sides of the join must see the same blocks
+    others = homes.unionByName(_blocks(near, visiting=True).withColumn("block", F.lit(None).cast("long")))
+    one, two = homes.alias("one"), others.alias("two")
+    meet = (F.col("one.label") == F.col("two.label")) & (F.col("one.cell") == F.col("two.cell")) & (
+        F.col("two.block").isNull() | (F.col("one.block") <= F.col("two.block")))
+    pairs = one.join(two, meet).select(
+        F.col("one.block").eqNullSafe(F.col("two.block")).alias("same"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("one", "two") for c in ("ids", "copies", "vectors")])
+
+    def block(ids: bytes, copies: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        names = np.frombuffer(ids, np.int64)
+        return names, np.frombuffer(copies, np.int64), unit(np.frombuffer(vectors, np.float64).reshape(len(names), -1))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [links_between(block(*row[1:4]), None if row[0] else block(*row[4:]), similarity)
+                     for row in batch.itertuples(index=False, name=None)]
+            if found:
+                yield pd.DataFrame(dict(zip(("rep", "links", "other"), map(np.concatenate, zip(*found)))))
+
+    return pairs.mapInPandas(run, "rep long, links long, other long")
+
+
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(vec_id, n_links, component_id) for every row of ``vectors``.
+
+    ``vectors`` has ``vec_id``, ``embedding`` (all of one length) and ``label``.  Vectors that
+    are null, zero or have a null or non-finite component, and vectors without
+    a label, link with nothing and are their own component.  A repeated row counts as one more vector.
+    """
+    checkpoint_root(vectors.sparkSession)
+    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
+    # Two 64-bit hashes stand for the content, so equal vectors are found again without moving them.
+    keys = {"key1": F.xxhash64("embedding"), "key2": F.xxhash64(F.lit(1), "embedding")}
+    rows = vectors.select("vec_id", "label", "embedding", *[F.when(usable, v).alias(k) for k, v in keys.items()])
+    good = rows.filter("key1 is not null")
+    sample = good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    if sample.empty:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    index = fit_index(unit(np.unique(np.stack(sample.to_numpy()), axis=0)), similarity)
+    reps = good.groupBy("label", "key1", "key2").agg(
+        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    placed = stored(_place(reps, index))
+    found = _links(placed, similarity).checkpoint()
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    named = reps.join(links, "rep", "left").join(groups, reps["rep"] == groups["node"], "left").select(
-        F.col("label").alias("l"), F.col("embedding").alias("e"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "rep").alias("component_id")).checkpoint()
-    linked = usable.join(named, (usable["label"] == named["l"]) & (usable["embedding"] == named["e"])).select(
-        F.col("vec_id").alias("v"), "n_links", "component_id")
-    return everyone.join(linked, everyone["vec_id"] == linked["v"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"))
+    named = placed.select("label", "key1", "key2", "rep", "copies").join(links, "rep", "left").join(
+        groups, F.col("rep") == groups["node"], "left").select(
+        "label", "key1", "key2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        F.coalesce("component", "rep").alias("component"))
+    return rows.drop("embedding").join(named, ["label", "key1", "key2"], "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"))
 
 
 def run_embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
