@@ -19,8 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.money import MONEY_TYPE, money_to_decimal
+
 # Declared message layouts.  bigint fields take JSON integers only (a quoted
-# or fractional number is not an integer); string fields take JSON strings.
+# or fractional number is not an integer); string fields take JSON strings;
+# money fields take money text or a JSON number.
 REVIEW_MESSAGE = "listing_id bigint, id bigint, date string, reviewer_id bigint, reviewer_name string, comments string"
 CALENDAR_MESSAGE = "listing_id bigint, date string, available string, price string"
 
@@ -88,6 +91,13 @@ def _as_text(name: str) -> Column:
     return F.when(_present(name), F.try_variant_get(F.col("_v"), f"$.{name}", "string"))
 
 
+def _money(name: str) -> Column:
+    """An amount sent as money text or as a JSON number."""
+    number = _kind(name).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(number, F.try_variant_get(F.col("_v"), f"$.{name}", MONEY_TYPE)).otherwise(
+        money_to_decimal(_text_only(name)))
+
+
 def _verdict(required: tuple[str, ...]) -> Column:
     reason = (F.when(~F.col("_object"), F.lit("not_json"))
               .when(~_present("listing_id"), F.lit("no_listing_id"))
@@ -119,6 +129,8 @@ def decode_messages(feed: DataFrame, layout: str, required: tuple[str, ...] = ()
     def value(name: str, kind: str) -> Column:
         if kind == "bigint":
             return _integer(name)
+        if kind == "money":
+            return _money(name)
         return _as_text(name) if text_as_sent else _text_only(name)
     return checked.select("msg_id", "ingest_ts", "ok", "reason",
                           *[F.when(ok, value(name, kind)).alias(name) for name, kind in fields],
