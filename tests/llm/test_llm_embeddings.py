@@ -41,6 +41,7 @@ def test_made_up_vectors(spark):
     want = brute(rows)
     assert got.keys() == want.keys() and sum(got[i] != want[i] for i in want) <= 2
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+    assert near_duplicate_vectors(table.union(table)).count() == 2 * len(rows)
 
 
 def test_real_tables(spark, sf001, odd):
