@@ -13,7 +13,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from staylens.llm.arrays import expand
 from staylens.llm.text import read_documents
 from staylens.llm.word_hashes import slices
 
@@ -136,6 +135,7 @@ class PieceCoder:
     """
 
     KNOWN_CHUNKS = 200_000  # bounds the memory for remembered chunks
+    GROUP = 500
 
     def __init__(self, data: bytes):
         model = read_model(data)
@@ -146,7 +146,9 @@ class PieceCoder:
         self.cut = CHUNK.findall if self.whole.pre_tokenizer else lambda text: [text]
         self.chunks = Tokenizer.from_str(self.whole.to_str())
         self.chunks.normalizer = normalizers.Sequence([])
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # the ids as 32-bit integers
+        self.bytes_of = {i: bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(SPACE, " ").encode()
+                         for i, (piece, _, kind) in enumerate(model.pieces)}
 
     def _only_spaces(self, text: str) -> str:
         """What the normalizer does for a model without a character map, at a fraction of its cost."""
@@ -154,25 +156,46 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        if not texts:
-            return []
         split = [self.cut(self.normalize(t)) for t in texts]
-        flat_chunks = [c for own in split for c in own]
-        distinct = {c: i for i, c in enumerate(dict.fromkeys(flat_chunks))}
-        codes = np.fromiter(map(distinct.__getitem__, flat_chunks), np.int64, len(flat_chunks))
-        new = [c for c in distinct if c not in self.known]
-        fresh = {c: e.ids for c, e in zip(new, self.chunks.encode_batch_fast(new, add_special_tokens=False))}
-        ids = [fresh[c] if c in fresh else self.known[c] for c in distinct]
+        coded = [list(map(self.known.get, own)) for own in split]
+        gaps = [[i for i, found in enumerate(own) if found is None] for own in coded]
+        new = list({own[i] for own, missing in zip(split, gaps) for i in missing})
+        fresh = self._encode_chunks(new)
+        for own, missing, found in zip(split, gaps, coded):
+            for i in missing:
+                found[i] = fresh[own[i]]
         if len(self.known) < self.KNOWN_CHUNKS:  # frequent chunks come early, so the first ones stay
             self.known |= fresh
-        flat, sizes = np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
-        item, rank = expand(sizes[codes])
-        tokens = flat[(np.cumsum(sizes) - sizes)[codes][item] + rank]
-        ends = np.concatenate(([0], np.cumsum(sizes[codes])))[np.cumsum([len(own) for own in split])]
-        return np.split(tokens, ends[:-1])
+        return [np.frombuffer(b"".join(found), np.int32) for found in coded]
+
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of each chunk.  The library gets chunks as words of larger inputs, which costs it less than single ones."""
+        groups = [chunks[i:i + self.GROUP] for i in range(0, len(chunks), self.GROUP)]
+        found = {}
+        for group, encoding in zip(groups, self.chunks.encode_batch(
+                groups, is_pretokenized=True, add_special_tokens=False)):
+            ends = 4 * np.searchsorted(encoding.word_ids, np.arange(len(group) + 1))
+            ids, ends = np.array(encoding.ids, np.int32).tobytes(), ends.tolist()
+            found |= {chunk: ids[begin:end] for chunk, begin, end in zip(group, ends, ends[1:])}
+        return found
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.whole.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        """The text of each sequence of ids."""
+        return [self._decode(own.tolist()) for own in ids]
+
+    def _decode(self, ids: list[int]) -> str:
+        """Joins the bytes of the pieces; the library mends ids that are unknown or make no valid text."""
+        try:
+            text = b"".join(map(self.bytes_of.__getitem__, ids)).decode()
+        except (KeyError, UnicodeDecodeError):
+            return self.whole.decode(ids, skip_special_tokens=False)
+        return text.removeprefix(" ") if self.prefix else text
+
+
+@lru_cache(maxsize=1)
+def coder_for(data: bytes) -> PieceCoder:
+    """The coder of a model, kept with its known chunks for later tasks of the same process."""
+    return PieceCoder(data)
 
 
 def check_parity(coder: PieceCoder, data: bytes, texts: list[str]) -> None:
@@ -197,7 +220,7 @@ def encode_documents(docs: DataFrame, model_file: str, parity_texts: int = 100,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["RAYON_NUM_THREADS"] = str(threads)  # read when the library starts its threads
-        coder, checked = PieceCoder(data), False
+        coder, checked = coder_for(data), False
         for batch in batches:
             if not checked:
                 check_parity(coder, data, batch["text"].dropna().head(parity_texts).tolist())
@@ -220,7 +243,7 @@ def decode_documents(tokens: DataFrame, model_file: str) -> DataFrame:
         data = file.read()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = PieceCoder(data)
+        coder = coder_for(data)
         for batch in batches:
             texts = iter(coder.decode([i for i in batch["ids"] if i is not None]))
             yield pd.DataFrame({"doc_id": batch["doc_id"],

@@ -2,11 +2,12 @@
 
 import os
 
+import numpy as np
 import sentencepiece
 
 from staylens.llm.languages import fit, identify, run_language_identification
 from staylens.llm.licenses import NOTICES, LicenseMatcher, find_licenses
-from staylens.llm.sentencepieces import MODEL_FILE, decode_documents, encode_documents, run_sentencepieces
+from staylens.llm.sentencepieces import MODEL_FILE, PieceCoder, decode_documents, encode_documents, run_sentencepieces
 
 # Made-up texts with odd spaces, characters outside the vocabulary and marker look-alikes.
 TEXTS = [None, "", " ", "  a  b ", "\n\n", "héllo \U0001f600 \U0001d518 ", "<s> x </s> <unk> <0x41>", "tab\there", "x" * 3000,
@@ -33,6 +34,14 @@ def test_ids_equal_the_original_library(spark, sf001):
     assert encode_documents(docs.limit(0), model_file()).count() == 0
 
 
+def test_any_ids_decode_as_the_library_does():
+    with open(model_file(), "rb") as file:
+        coder = PieceCoder(file.read())
+    lead = coder.whole.token_to_id("<0xF0>")
+    for ids in ([], [lead], [lead, 500, lead], list(range(600)), [700, 10**7, 701]):
+        assert coder.decode([np.array(ids, int)]) == [coder.whole.decode(ids, skip_special_tokens=False)]
+
+
 def test_held_out_languages_are_recognized(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     held = [r for r in run_language_identification(spark, sf001).collect() if r.held_out]
