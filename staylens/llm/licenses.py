@@ -1,6 +1,8 @@
 """License notices found by conditional compression.
 
 A text compresses better when the compressor already knows similar wording.
+Candidate blocks are runs of neighbouring lines and sentences, as notices are often
+wrapped over several lines or hold full stops and semicolons of their own.
 Each candidate block is compressed alone and again with every license's wording
 as a raw dictionary; licenses are ranked by the bytes saved.  The best one counts only
 if the block's wording confirms it: nearly all words must match one of
@@ -57,7 +59,8 @@ NOTICES = {
 }
 CANDIDATE = re.compile(r"licen[sc]e|public domain|permission|redistribut|warrant(?:y|ies)", re.IGNORECASE)
 SENTENCE = re.compile(r"[^\n]+?(?:[.:;](?=\s|$)|(?=\n|$))|\n")
-WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
+LINE_START = re.compile(r"\s*\n[^\w\n]*")  # a line break with the next line's indent or comment marks
+WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 # Words that can differ without changing which license a notice names.
 LOOSE = frozenset("a an and as by code content document file in is it license licensed of or page program project released "
                   "software source terms text the this under v version work you".split())
@@ -74,6 +77,14 @@ class LicenseMatcher:
         self.known = {name: zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
             "\n".join(notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, notices in NOTICES.items()}
         self.words = {name: [WORD.findall(n.lower()) for n in notices] for name, notices in NOTICES.items()}
+        self.telling: dict[str, list[tuple[list[str], str]]] = {}
+        for name, notices in self.words.items():
+            for words in notices:
+                telling = telling_words(words)
+                self.telling.setdefault(telling[0], []).append((telling, name))
+        for same_start in self.telling.values():
+            same_start.sort(key=lambda x: -len(x[0]))
+        self.seen: dict[str, tuple[str, float, list[str]] | None] = {}
 
     def rank(self, block: str) -> list[tuple[float, str]]:
         """(share of bytes saved, license), most first; ties by name."""
@@ -101,6 +112,71 @@ class LicenseMatcher:
                 return name, saving, changed
         return None
 
+    def match_once(self, block: str) -> tuple[str, float, list[str]] | None:
+        """:meth:`match` of a block with its lines joined; recent answers are kept."""
+        block = LINE_START.sub(" ", block)
+        if block not in self.seen:
+            if len(self.seen) > 10_000:
+                self.seen = {}
+            self.seen[block] = self.match(block)
+        return self.seen[block]
+
+    def notices(self, text: str) -> Iterator[tuple[int, int, tuple[str, float, list[str]]]]:
+        """(start, end, match) of every notice in a text, in order and not overlapping.
+
+        A block can only be confirmed when its telling words are those of a notice, so
+        only such runs are tried, the longest notice first.
+        """
+        parts = []
+        for sentence in SENTENCE.finditer(text):
+            if words := WORD.findall(sentence[0].lower()):
+                start = sentence.start() + len(sentence[0]) - len(sentence[0].lstrip())
+                parts.append((start, start + len(sentence[0].strip()), words, telling_words(words)))
+        free = 0
+        for first in range(len(parts)):
+            if first < free or not parts[first][3]:
+                continue
+            for telling, name in self.telling.get(parts[first][3][0], ()):
+                if (run := self.closest_run(text, parts, free, first, telling, name)) and (
+                        found := self.match_once(text[parts[run[0]][0]:parts[run[1]][1]])):
+                    yield parts[run[0]][0], parts[run[1]][1], found
+                    free = run[1] + 1
+                    break
+
+    def closest_run(self, text: str, parts: list[tuple[int, int, list[str], list[str]]], free: int, first: int,
+                    telling: list[str], name: str) -> tuple[int, int] | None:
+        """First and last part of the run from ``first`` that has exactly these telling words.
+
+        Neighbouring parts without telling words, such as a line "you may", belong to the
+        run when they bring it closer to the notice's wording.
+        """
+        last, got = first, 0
+        while True:
+            own = parts[last][3]
+            if telling[got:got + len(own)] != own:
+                return None
+            got += len(own)
+            if got == len(telling):
+                break
+            last += 1
+            if last == len(parts):
+                return None
+
+        def distance(a: int, b: int) -> float:
+            return self.differences(text[parts[a][0]:parts[b][1]], name)[0]
+
+        best = distance(first, last)
+        while first > free and not parts[first - 1][3] and (nearer := distance(first - 1, last)) < best:
+            first, best = first - 1, nearer
+        while last + 1 < len(parts) and not parts[last + 1][3] and (nearer := distance(first, last + 1)) < best:
+            last, best = last + 1, nearer
+        return first, last
+
+
+def telling_words(words: list[str]) -> list[str]:
+    """The words that decide which license is named."""
+    return [w for w in words if w not in LOOSE]
+
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, licenses) for every document, from its whole text.
@@ -110,27 +186,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     confirmed notice, null and empty ones included, have an empty list.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher, seen = LicenseMatcher(), {}
+        matcher = LicenseMatcher()
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                own, line = [], 0
-                while text and (hit := CANDIDATE.search(text, line)):
-                    begin, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.end())
-                    end = len(text) if end < 0 else end
-                    for sentence in SENTENCE.finditer(text, begin, end):
-                        block = sentence[0].strip()
-                        if CANDIDATE.search(block):
-                            if len(seen) > 10_000:
-                                seen = {}
-                            if block not in seen:
-                                seen[block] = matcher.match(block)
-                            if seen[block]:
-                                name, saving, words = seen[block]
-                                start = sentence.start() + len(sentence[0]) - len(sentence[0].lstrip())
-                                own.append({"name": name, "start": start, "end": start + len(block), "saved": saving, "words": words})
-                    line = end + 1
-                found.append(own)
+            found = [[{"name": name, "start": start, "end": end, "saved": saving, "words": words}
+                      for start, end, (name, saving, words) in matcher.notices(text)]
+                     if text and CANDIDATE.search(text) else [] for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "licenses": found})
 
     return docs.select("doc_id", "text").mapInPandas(

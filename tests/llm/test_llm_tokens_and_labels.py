@@ -1,6 +1,7 @@
 """SentencePiece parity and round trips, language accuracy, and license notices."""
 
 import os
+import textwrap
 
 import numpy as np
 import sentencepiece
@@ -73,3 +74,19 @@ def test_notices_are_confirmed_by_their_wording(spark):
         ("MIT", "Released under the MIT License."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.")]
     assert found[2] == found[3] == []
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_every_notice_is_found_plain_and_wrapped(spark):
+    cases = []
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            cases.append((name, notice))
+            for width in (30, 72):
+                cases.append((name, textwrap.fill(notice, width)))
+                cases.append((name, textwrap.fill(notice, width, initial_indent=" * ", subsequent_indent=" * ").strip(" *")))
+    docs = [(i, f"Some prose é. More of it.\n\n{notice} Then other prose.\nThe end.") for i, (_, notice) in enumerate(cases)]
+    found = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, text in docs:
+        assert [(x.name, text[x.start:x.end]) for x in found[i]] == [cases[i]], text
+    other = textwrap.fill(NOTICES["GPL-3.0"][1].replace("version 3", "version 7"), 72)
+    assert find_licenses(spark.createDataFrame([(1, other)], "doc_id long, text string")).first().licenses == []
