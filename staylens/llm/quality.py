@@ -1,15 +1,17 @@
 """Line-first quality rules for text documents.
 
-Each line of a document is judged on its own: lines without closing
-punctuation, navigation menus and legal or cookie boilerplate are removed.  A
-document that loses too large a share of its characters this way is rejected,
-as is one that is too short or mostly repeats itself.
+Each line of a document is judged: navigation menus and legal or cookie
+boilerplate are lost, and so is text that no closing punctuation ends.  A sentence
+may end on a later line, so hard-wrapped prose stays, and the finished sentences
+before an unfinished one stay too.  A document that loses too large a share of its
+characters this way is rejected, as is one that is too short or mostly repeats itself.
 
 Everything is computed row by row inside the scan: no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,9 @@ NAVIGATION = (
     "about", "back", "blog", "cart", "contact", "faq", "forum", "help", "home", "login", "logout", "menu",
     "next", "previous", "register", "search", "shop", "sitemap", "top",
 )
+CLOSERS = r"[\"'”’»)\]]*"  # quotes and brackets that may follow closing punctuation
+LINE_END = rf"[.!?…:;。！？]{CLOSERS}[ \t-\r]*$"
+SENTENCE_END = rf"(?:[.!?…]{CLOSERS}[ \t-\r]+|[。！？]{CLOSERS}[ \t-\r]*)"
 
 
 @dataclass(frozen=True)
@@ -38,28 +43,66 @@ class QualityRules:
     max_repeated_percent: int = 50     # words inside repeated three-word windows
     max_separators_percent: int = 20   # words of a line that are menu separators such as "|"
     max_menu_words: int = 12           # longest line that can be a list of menu words
+    min_wrap_chars: int = 40           # shortest and longest line that can be
+    max_wrap_chars: int = 120          # broken off before a capital letter
     min_kept_percent: int = 50         # characters that must survive line cleaning
 
 
-def line_passes(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """True for a line of prose.
+def is_clutter(line: Column, words: Column, rules: QualityRules) -> Column:
+    """True for a menu or boilerplate line.
 
-    A line fails when it does not end in closing punctuation (quotes and
-    brackets may follow it), when over a fifth of its words are separators or
-    it is a short list of menu words, or when it holds a boilerplate phrase.
-    Lines without a word pass: they carry no text to lose.
+    That is a line with over a fifth of separators among its words, a short list
+    of menu words, or one that holds a boilerplate phrase.
     """
-    def verdict(words: Column) -> Column:
-        n = F.size(words)
-        separators = F.size(F.filter(words, lambda w: w.rlike(r"^[|>»•·/\\-]+$")))
-        menu = F.size(F.filter(words, lambda w: w.rlike(rf"^(?i:{'|'.join(NAVIGATION)})[.,:;|]?$")))
-        closes = line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*[ \t-\r]*$")
-        boilerplate = line.rlike(f"(?i){'|'.join(BOILERPLATE)}")
-        navigation = (separators * 100 > n * rules.max_separators_percent) | (
-            (n <= rules.max_menu_words) & (menu * 2 > n))
-        return (n == 0) | (closes & ~boilerplate & ~navigation)
+    n = F.size(words)
+    separators = F.size(F.filter(words, lambda w: w.rlike(r"^[|>»•·/\\-]+$")))
+    menu = F.size(F.filter(words, lambda w: w.rlike(rf"^(?i:{'|'.join(NAVIGATION)})[.,:;|]?$")))
+    return (line.rlike(f"(?i){'|'.join(BOILERPLATE)}") | (separators * 100 > n * rules.max_separators_percent)
+            | ((n <= rules.max_menu_words) & (menu * 2 > n)))
 
-    return let(words_of(line), verdict)
+
+def continues(line: Column, following: Column, longest: Column, rules: QualityRules) -> Column:
+    """True when ``following`` carries on the sentence that ``line`` leaves open.
+
+    It starts with a letter that is no capital, or its first word did not fit on
+    ``line``: the two would be longer than the ``longest`` line after them.
+    """
+    first_word = F.regexp_extract(following, r"^[ \t-\r]*([^ \t-\r]+)", 1)
+    return following.rlike(r"^[ \t-\r]*[\"'“„«(\[]*[\p{L}&&[^\p{Lu}\p{Lt}]]") | (
+        F.length(line).between(rules.min_wrap_chars, rules.max_wrap_chars) & (F.length(line) + 1 + F.length(first_word) > longest))
+
+
+def over_lines(lines: Column, rules: QualityRules, start: Column,
+               add: Callable[[Column, Column, Column], Column]) -> Column:
+    """Fold ``add(so_far, line, lost)`` over the lines, last line first.
+
+    ``lost`` counts the characters lost at the line's end: all of a menu or
+    boilerplate line, none of a line whose last sentence ends there or on the lines
+    that continue it, and otherwise what follows the line's last finished sentence.
+    """
+    def state(so_far: Column, following: Column, ends: Column, longest: Column) -> Column:
+        return F.struct(so_far.alias("so_far"), following.alias("following"), ends.alias("ends"), longest.alias("longest"))
+
+    nothing, no = F.lit(None).cast("string"), F.lit(False)
+
+    def step(s: Column, line: Column) -> Column:
+        # The next line ends the open sentence if a sentence ends inside it, or its own last one ends in time.
+        ends = line.rlike(LINE_END) | (s["following"].isNotNull() & (s["ends"] | s["following"].rlike(SENTENCE_END))
+                                       & continues(line, s["following"], s["longest"], rules))
+        tail = F.length(F.regexp_replace(line, rf"^(?s:.*){SENTENCE_END}", ""))
+
+        def prose(ends: Column) -> Column:
+            return state(add(s["so_far"], line, F.when(ends, F.lit(0)).otherwise(tail)), line, ends,
+                         F.greatest(s["longest"], F.length(line)))
+
+        def judged(words: Column) -> Column:
+            return (F.when(F.size(words) == 0, state(add(s["so_far"], line, F.lit(0)), nothing, no, F.lit(0)))
+                    .when(is_clutter(line, words, rules), state(add(s["so_far"], line, F.length(line)), nothing, no, F.lit(0)))
+                    .otherwise(let(ends, prose)))
+
+        return let(words_of(line), judged)
+
+    return F.aggregate(F.reverse(lines), state(start, nothing, no, F.lit(0)), step, lambda s: s["so_far"])
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -98,12 +141,12 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``line_chars`` and ``lost_chars`` (characters of all
-    lines and of removed lines), ``base_failed`` and ``kept``.  A null, empty
+    lines and those lost), ``base_failed`` and ``kept``.  A null, empty
     or blank text has no words and is rejected.
     """
     body = F.coalesce(text, F.lit(""))
 
-    def measures(lines: Column, words: Column) -> Column:
+    def measures(all_lines: Column, lines: Column, words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             characters(words).alias("word_chars"),
@@ -111,7 +154,7 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).alias("n_repeat_words"),
             characters(lines).alias("line_chars"),
-            characters(F.filter(lines, lambda line: ~line_passes(line, rules))).alias("lost_chars"))
+            over_lines(all_lines, rules, F.lit(0).cast("long"), lambda so_far, line, lost: so_far + lost).alias("lost_chars"))
 
     def verdict(m: Column) -> Column:
         base_failed = (m["n_words"] < rules.min_words) | (
@@ -121,13 +164,20 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
         return F.struct(*[m[n].alias(n) for n in names], base_failed.alias("base_failed"),
                         (~base_failed & enough).alias("kept"))
 
-    lines_with_words = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
-    return let(let(words_of(body), lambda words: let(lines_with_words, lambda lines: measures(lines, words))), verdict)
+    def with_words(lines: Column) -> Column:
+        return F.filter(lines, lambda line: line.rlike(r"[^ \t-\r]"))
+
+    return let(let(words_of(body), lambda words: let(F.split(body, "\n", -1), lambda all_lines: let(
+        with_words(all_lines), lambda lines: measures(all_lines, lines, words)))), verdict)
 
 
 def clean_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The text without its failing lines."""
-    return F.array_join(F.filter(F.split(text, "\n", -1), lambda line: line_passes(line, rules)), "\n")
+    """The text without the lines and unfinished sentences it loses."""
+    def add(so_far: Column, line: Column, lost: Column) -> Column:
+        left = F.when(lost == 0, line).otherwise(F.regexp_replace(F.substring(line, F.lit(1), F.length(line) - lost), r"[ \t-\r]+$", ""))
+        return F.when((lost > 0) & (lost == F.length(line)), so_far).otherwise(F.concat(F.array(left), so_far))
+
+    return F.array_join(over_lines(F.split(text, "\n", -1), rules, F.expr("cast(array() as array<string>)"), add), "\n")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

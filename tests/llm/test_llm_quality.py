@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 from staylens.llm.quality import clean_lines, judge_documents, keep_good_documents, run_quality_rules
 
@@ -59,3 +60,18 @@ def test_failing_lines_go_and_good_documents_stay_whole(spark):
     assert [tuple(r) for r in keep_good_documents(docs).collect()] == [(1, "Menu", prose(70) + "\nHome | About | Login", 5)]
     assert docs.select(clean_lines(docs["text"])).first()[0] == prose(70)
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_hard_wrapped_prose_and_finished_sentences_stay(spark):
+    # Made-up prose; as in German, some lines start with a capital letter in mid-sentence.
+    sentences = " ".join(f"The {i}th Guest of house{i} liked the Garden{i} and wrote{i} about a long Walk{i} to town{i}." for i in range(12))
+    wrapped = textwrap.fill(sentences, 60)
+    titles = "\n".join(f"Brand{i} Model{i * 7} Colour{i * 3} With Extra{i} Long{i} Name{i}" for i in range(30))
+    rows = [(1, wrapped), (2, sentences + " and then"), (3, wrapped + "\n\nand then"), (4, titles), (5, titles.lower()),
+            (6, wrapped.replace(".", "")), (7, sentences.replace(" ", "# ") + "#\nThe end.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.lost_chars, r.kept) for r in judge_documents(docs).collect()}
+    assert got[1] == (0, True) and got[2] == got[3] == (8, True)
+    assert got[4] == got[5] == (len(titles) - 29, False) and not got[6][1] and not got[7][1]
+    cleaned = {r.doc_id: r.text for r in docs.select("doc_id", clean_lines(docs["text"]).alias("text")).collect()}
+    assert cleaned[1] == wrapped and cleaned[2] == sentences and cleaned[3] == wrapped + "\n" and cleaned[4] == ""
