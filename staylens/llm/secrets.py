@@ -77,6 +77,26 @@ def value_owners(candidates: DataFrame) -> DataFrame:
             .groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")))
 
 
+def judged_spans(docs: DataFrame, owner: str = "source", repository: str = "source",
+                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+    """``spans`` with their verdicts, one row per distinct ``secret_doc`` (a doc_id) and ``secret_text`` (a text's hash).
+
+    Texts without a span have no row.
+    """
+    found = docs.select(docs["doc_id"].alias("secret_doc"), F.xxhash64(docs["text"]).alias("secret_text"),
+                        F.coalesce(docs[owner].cast("string"), F.lit("")).alias("owner"),
+                        F.coalesce(docs[repository].cast("string"), F.lit("")).alias("repository"),
+                        all_spans(docs["text"]).alias("spans"))
+    hits = found.filter(F.size("spans") > 0).select(
+        "secret_doc", "secret_text", "owner", "repository", F.explode("spans").alias("span"))
+    owners = value_owners(hits.select("span.value", "owner", "repository"))
+    return (hits.select("secret_doc", "secret_text", "span.*").join(owners, "value")
+            .withColumn("live", F.col("n_owners") < example_owners)
+            .filter(F.col("live") | F.col("kind").isin(*ALWAYS))
+            .groupBy("secret_doc", "secret_text").agg(F.sort_array(F.collect_set(F.struct(
+                "start", "rank", "kind", "end", "live", "n_owners", "n_repositories"))).alias("spans")))
+
+
 def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "source",
                  example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """One row per document: ``doc_id`` and its ``spans``, each with the verdict ``live``.
@@ -84,22 +104,15 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     A span is live when fewer than ``example_owners`` owners hold its value.
     A null owner counts as one owner of its own.  Spans of the kinds beyond
     :data:`ALWAYS` are kept only when live.  Documents without a span have an
-    empty array; ``doc_id`` must be unique.
+    empty array.  Rows with a null or shared ``doc_id`` and repeated rows each keep
+    a row of their own.
     """
-    found = docs.select("doc_id", F.coalesce(docs[owner].cast("string"), F.lit("")).alias("owner"),
-                        F.coalesce(docs[repository].cast("string"), F.lit("")).alias("repository"),
-                        all_spans(docs["text"]).alias("spans"))
-    hits = found.filter(F.size("spans") > 0).select("doc_id", "owner", "repository", F.explode("spans").alias("span"))
-    owners = value_owners(hits.select("span.value", "owner", "repository"))
-    judged = (hits.select("doc_id", "span.*").join(owners, "value")
-              .withColumn("live", F.col("n_owners") < example_owners)
-              .filter(F.col("live") | F.col("kind").isin(*ALWAYS))
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
-                  "start", "rank", "kind", "end", "live", "n_owners", "n_repositories"))).alias("spans")))
+    judged = judged_spans(docs, owner, repository, example_owners)
     nothing = F.expr("filter(array(named_struct('start', 0, 'rank', 0, 'kind', '', 'end', 0, 'live', false, "
                      "'n_owners', 0L, 'n_repositories', 0L)), x -> false)")
-    return docs.select("doc_id").join(judged, "doc_id", "left").select(
-        "doc_id", F.coalesce("spans", nothing).alias("spans"))
+    keys = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))  # hashed before the join, so no text is shuffled
+    return keys.join(judged, F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.col("text_hash") == F.col("secret_text")),
+                     "left").select("doc_id", F.coalesce("spans", nothing).alias("spans"))
 
 
 def spelled(spans: Column) -> Column:
@@ -122,9 +135,9 @@ def mask(text: Column, spans: Column, label: str = "[secret]") -> Column:
 
 def mask_live_secrets(docs: DataFrame) -> DataFrame:
     """All documents with their live credentials masked; published examples stay readable."""
-    live = scan_secrets(docs).select("doc_id", F.filter("spans", lambda s: s["live"]).alias("live_spans"))
-    live = live.filter(F.size("live_spans") > 0).withColumnRenamed("doc_id", "secret_doc")
-    joined = docs.join(live, docs["doc_id"] == live["secret_doc"], "left")
+    live = judged_spans(docs).withColumn("live_spans", F.filter("spans", lambda s: s["live"])).filter(F.size("live_spans") > 0)
+    joined = docs.join(live, docs["doc_id"].eqNullSafe(live["secret_doc"])
+                       & (F.xxhash64(docs["text"]) == live["secret_text"]), "left")
     masked = F.when(live["live_spans"].isNull(), docs["text"]).otherwise(mask(docs["text"], live["live_spans"]))
     return joined.select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])
 

@@ -64,3 +64,15 @@ def test_only_live_credentials_are_masked(spark):
     assert got[5].text == "\U0001f600 [secret]\" and [secret]" and got[5].live_spans == "x"
     assert got[20].text == "password = example-password"
     assert scan_secrets(docs.limit(0)).count() == 0 and mask_live_secrets(docs.limit(0)).count() == 0
+
+
+def test_null_and_shared_ids_and_repeated_rows(spark):
+    # Made-up credentials; none was ever valid.
+    rows = [(None, "token=firstfirst", "a"), (None, "see token=secondsecond", "a"), (None, "plain", "a"), (None, None, "a"),
+            (1, "token=thirdthird", "a"), (1, "token=thirdthird", "a"), (1, "token=thirdthird", "b"), (1, "my token=fourthfourth", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spans = sorted((r.doc_id or 0, [(s.start, s.end) for s in r.spans]) for r in scan_secrets(docs).collect())
+    assert spans == [(0, []), (0, []), (0, [(0, 16)]), (0, [(4, 22)]), *[(1, [(0, 16)])] * 3, (1, [(3, 21)])]
+    masked = sorted((r.doc_id or 0, r.text or "", r.source) for r in mask_live_secrets(docs).collect())
+    assert masked == [(0, "", "a"), (0, "[secret]", "a"), (0, "plain", "a"), (0, "see [secret]", "a"),
+                      (1, "[secret]", "a"), (1, "[secret]", "a"), (1, "[secret]", "b"), (1, "my [secret]", "a")]
