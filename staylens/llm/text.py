@@ -37,3 +37,12 @@ def words_in(text: str | None) -> list[bytes]:
 
 def encoded(text: str | None) -> bytes:
     return text.encode() if text else b""
+
+
+_LETTERS_AND_DIGITS = bytes(
+    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of ASCII letters, digits and non-ASCII characters in UTF-8 text, with A-Z in lower case."""
+    return text.translate(_LETTERS_AND_DIGITS).split() if text else []
