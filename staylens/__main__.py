@@ -3,7 +3,7 @@
     python -m staylens popularity.top_city_per_month /data/rentals [--out /data/reports/top_city]
 
 The job is ``run_<name>`` in ``staylens.plans.<module>`` (or
-``staylens.streaming.jobs`` for ``jobs.<name>``).  Without ``--out`` the
+``staylens.streaming.<module>`` for ``jobs`` and ``windows``).  Without ``--out`` the
 first rows are printed; with it the result is written as Parquet.
 """
 
@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
     module_name, job = args.job.split(".", 1)
-    package = "staylens.streaming" if module_name == "jobs" else "staylens.plans"
+    package = "staylens.streaming" if module_name in ("jobs", "windows") else "staylens.plans"
     run = getattr(importlib.import_module(f"{package}.{module_name}"), f"run_{job}")
     spark = get_session()
     result = run(spark, args.data)

@@ -9,7 +9,7 @@ from table_checks import normalized
 
 from staylens.functions.feeds import decode_review_messages
 from staylens.plans import stays
-from staylens.streaming import jobs
+from staylens.streaming import jobs, windows
 
 
 def test_price_changes_skip_unreadable_scrapes(spark):
@@ -57,6 +57,6 @@ def test_only_one_complete_object_is_a_message(spark):
 
 
 def test_batch_audit_equals_the_streamed_leaders(spark, sf001):
-    audit = jobs.run_stream_top_city_audit(spark, sf001)
-    streamed = jobs.run_stream_top_city(spark, sf001)
+    audit = windows.run_stream_top_city_audit(spark, sf001)
+    streamed = windows.run_stream_top_city(spark, sf001)
     assert audit.count() > 0 and jobs.leader_differences(audit, streamed).count() == 0
