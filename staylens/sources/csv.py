@@ -1,4 +1,4 @@
-"""CSV dumps: reading, landing, merging and writing.
+"""CSV dumps: reading, landing and writing.
 
 Per-city dumps are comma-separated with a header and ``"`` quoting, quotes
 doubled inside fields, and free text that holds commas, quotes and newlines.
@@ -147,32 +147,6 @@ def concat_tables(spark: SparkSession, paths: Sequence[str], schema: str | T.Str
     return spark.read.options(**READ_OPTIONS).schema(_as_struct(schema)).csv(list(paths))
 
 
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one CSV file (reads only its header line)."""
-    return tuple(spark.read.options(**READ_OPTIONS).csv(path).columns)
-
-
-def merge_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Union CSV files whose headers differ, aligning columns by name.
-
-    Files are grouped by header layout and each layout is read in one scan,
-    so values never shift into another column.  Columns appear in first-seen
-    order; a column a file lacks is NULL for its rows.  Every record is kept,
-    including the same record in two files; an empty file (no header)
-    contributes nothing.
-    """
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = header_of(spark, p)
-        if header:
-            layouts.setdefault(header, []).append(p)
-    merged = None
-    for _, files in layouts.items():
-        part = spark.read.options(**READ_OPTIONS).csv(files)
-        merged = part if merged is None else merged.unionByName(part, allowMissingColumns=True)
-    return merged
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header, keeping blanks, overwriting earlier output."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -139,7 +139,7 @@ def test_declared_layouts_match_the_files(spark):
 
 
 def test_merge_tables_aligns_by_name_and_skips_empty_files(spark):
-    from staylens.sources.csv import merge_tables
+    from staylens.sources.merge import merge_tables
 
     folder = tempfile.mkdtemp(prefix="dumps-")
     # Made-up city dumps for the test: reordered columns, a missing column, an empty file.
