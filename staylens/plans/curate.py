@@ -48,16 +48,18 @@ def classify_facts(facts: DataFrame, listings: DataFrame, key: Sequence[str]) ->
     ``repeated``: all but one of rows equal in every column.  ``conflict``: of
     the remaining rows, all that share their ``key`` with another.  Else ``kept``.
 
-    Equal rows are counted before they are shuffled, and only keys in conflict
-    are joined back, so neither a row nor a key that fills a third of the table
-    gathers in one task.
+    Equal rows are counted before they are shuffled, and keys in conflict are
+    found by 128-bit hashes of their rows and joined back, so neither a row nor
+    a key that fills a third of the table gathers in one task.
     """
     known = listings.select(digit_id("id").alias("listing_id"), F.lit(True).alias("_known"))
     rows = (facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("_n")).join(known, "listing_id", "left"))
-    shared = rows.where("_known").groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(
-        F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    values = [v for c in facts.columns for v in (F.col(c), F.col(c).isNull())]
+    row = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+    shared = facts.join(known, "listing_id", "left_semi").groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(
+        (F.min(row) < F.max(row)).alias("_shared")).where("_shared")
     same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
-    first = F.when(F.col("_known").isNull(), "orphan").when(F.col("_rows").isNotNull(), "conflict").otherwise(KEPT)
+    first = F.when(F.col("_known").isNull(), "orphan").when(F.col("_shared"), "conflict").otherwise(KEPT)
     copies = F.when(F.col("_known").isNull(), F.col("_n")).otherwise(F.lit(1).cast("bigint"))
     parts = F.array(F.struct(copies.alias("copies"), first.alias("outcome")),
                     F.struct((F.col("_n") - copies).alias("copies"), F.lit("repeated").alias("outcome")))

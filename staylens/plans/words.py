@@ -29,7 +29,6 @@ from staylens.operators.relational import (
     top_k,
 )
 from staylens.plans import sql_fragments as q
-from staylens.session import checkpoint_root
 from staylens.sources.tables import Tables
 
 
@@ -175,66 +174,17 @@ def ml_word_counts(reviews: DataFrame) -> DataFrame:
     return words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _partition_heavy_hitters(k: int, merge_every: int = 64):
-    """The per-task summary step: exact counts of the task's tokens, the
-    ``k`` largest kept, plus the largest count dropped (the floor).
-
-    Counting runs in Arrow's C++ kernels.  The function only closes over
-    plain values, so it is shipped to the Python workers by value.
-    """
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def merge(parts):
-            table = pa.concat_tables(parts)
-            return table.group_by("word").aggregate([("c", "sum")]).rename_columns(["word", "c"])
-
-        parts = []
-        for batch in batches:
-            counted = pc.value_counts(batch.column("word"))
-            parts.append(pa.table({"word": counted.field("values"), "c": counted.field("counts")}))
-            if len(parts) >= merge_every:
-                parts = [merge(parts)]
-        if not parts:
-            return
-        table = merge(parts)
-        table = table.filter(pc.is_valid(table.column("word")))
-        if table.num_rows == 0:
-            return
-        table = table.take(pc.sort_indices(table, sort_keys=[("c", "descending"), ("word", "ascending")]))
-        floor = table.column("c")[k].as_py() if table.num_rows > k else 0
-        kept = table.slice(0, k)
-        words = pa.concat_arrays([kept.column("word").combine_chunks().cast(pa.string()),
-                                  pa.array([None], pa.string())])
-        counts = pa.concat_arrays([kept.column("c").combine_chunks().cast(pa.int64()), pa.array([0], pa.int64())])
-        yield pa.RecordBatch.from_arrays([words, counts, pa.array([floor] * len(words), pa.int64())],
-                                         names=["word", "c", "floor"])
-    return summarize
-
-
-def approx_word_frequency_top(reviews: DataFrame, top: int = 100, counters: int = 20000) -> DataFrame:
+def approx_word_frequency_top(reviews: DataFrame, top: int = 100, counters: int = 2000) -> DataFrame:
     """The ``top`` most frequent raw tokens with over-estimated counts.
 
-    Each task counts its own tokens and keeps only its ``counters`` largest,
-    remembering the largest count it dropped (its *floor*).  A token's
-    estimate is its kept counts plus the floor of every task that dropped
-    it, so ``c <= n <= c + N / counters``, and any token above ``N /
-    counters`` survives somewhere.  Only ``counters`` rows per task are
-    shuffled, never the full vocabulary.
+    One pass with Spark's mergeable frequency sketch: an estimate exceeds the
+    true count ``c`` of ``N`` tokens by less than ``N / counters``, and tokens
+    above that share are found.  The sketch leaves out tokens that its error
+    could have lifted into the result; tracking ten items per counter keeps
+    that error far below the stated one.
     """
-    summary = raw_token_stream(reviews).mapInArrow(
-        _partition_heavy_hitters(counters), "word string, c long, floor long")
-    # The summaries (at most ``counters`` rows per task) are materialized once
-    # in the checkpoint folder, so the data is tokenized in a single pass.
-    checkpoint_root(reviews.sparkSession)
-    summary = summary.checkpoint(eager=True)
-    all_floors = summary.where(F.col("word").isNull()).agg(F.sum("floor")).scalar()
-    per_word = (summary.where(F.col("word").isNotNull()).groupBy("word")
-                .agg(F.sum("c").alias("c"), F.sum("floor").alias("f")))
-    estimate = per_word.select("word", (F.col("c") + F.coalesce(all_floors, F.lit(0)) - F.col("f"))
-                               .cast("bigint").alias("n"))
-    return top_k(estimate, [], "n", "word", top).select("word", "n")
+    found = raw_token_stream(reviews).agg(F.expr(f"approx_top_k(word, {top}, {10 * counters})").alias("found"))
+    return found.select(F.inline("found").alias("word", "n"))
 
 
 # --- wrappers that read the tables from a data folder -----------------------
