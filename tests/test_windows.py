@@ -71,6 +71,13 @@ def test_rejected_messages_close_windows(spark, tmp_path):
     assert [r.window_start for r in published.provisional(spark).collect()] == [START + dt.timedelta(seconds=5)]
 
 
+def test_a_feed_without_messages_has_no_windows(spark, sf001, tmp_path):
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    published = windows.publish_feed(spark, str(tmp_path / "feed"), "top_city", Tables(spark, sf001).listings(),
+                                     jobs.new_feed_job(spark, "test_no_messages"))
+    assert published.rows(spark).collect() == []
+
+
 def folders(path):
     return sum(len(names) for _, names, _ in os.walk(path))
 
