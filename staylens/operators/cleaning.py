@@ -91,13 +91,21 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def _plain_text(field) -> Column:
+def _plain_text(field: T.StructField) -> Column:
     """A value as text; numbers never in exponent form."""
-    value = F.col(f"`{field.name}`")
+    text = F.col(f"`{field.name}`").cast("string")
     if field.dataType.typeName() not in ("double", "float"):
-        return value.cast("string")
-    plain = F.regexp_replace(value.cast("string").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(value.cast("string").contains("E"), F.coalesce(plain, value.cast("string"))).otherwise(value.cast("string"))
+        return text
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    decimals = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(decimals == "", "0").otherwise(decimals))
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def inspect_records(df: DataFrame, key: str, keys: Column | Sequence[str] | None,

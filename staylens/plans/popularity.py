@@ -116,12 +116,12 @@ def partition_reviews_by_city(reviews: DataFrame, listings: DataFrame, path: str
     sampled range boundaries cut a city holding a quarter of all reviews
     into as many writer tasks as its size needs, while small cities share a
     task, so files stay few and evenly sized.  Folders are named by
-    ``city_key``; ``city`` itself stays in the rows, since a folder name cannot
-    tell an empty city from a missing one.
+    ``city_key``, which is ``city:`` and the city's name, so that an empty name and
+    a missing city have folders of their own.
     """
     rows = reviews_with_listing(reviews, listings).select(
         "id", "listing_id", "city", month_key("date").alias("month"))
-    (rows.repartitionByRange(F.col("city"), F.col("id")).withColumn("city_key", F.col("city"))
+    (rows.repartitionByRange(F.col("city"), F.col("id")).withColumn("city_key", F.concat(F.lit("city:"), "city"))
          .write.mode("overwrite").partitionBy("city_key").parquet(path))
     spark = reviews.sparkSession
     back = spark.read.schema("id bigint, listing_id bigint, city string, month string, city_key string").parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_key
@@ -20,7 +20,7 @@ from staylens.operators.cleaning import fill_missing, inspect_records, keep_shor
 from staylens.operators.relational import count_rows, enrich_with_fallback, latest_listing, listing_dim
 from staylens.operators.sampling import sample_rows
 from staylens.plans import sql_fragments as q
-from staylens.sources.tables import LISTINGS_SCHEMA, Tables
+from staylens.sources.tables import LISTINGS_SCHEMA, Tables, read_table
 
 
 def table_row_counts(listings: DataFrame, reviews: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -183,11 +183,11 @@ def run_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return table_profile(Tables(spark, root).listings())
+    return table_profile(read_table(spark, root, "listings", declared=False))
 
 
 def run_record_inspection(spark: SparkSession, root: str) -> DataFrame:
-    return record_inspection(Tables(spark, root).listings())
+    return record_inspection(read_table(spark, root, "listings", declared=False))
 
 
 def run_duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -235,12 +235,16 @@ def run_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     from staylens.sources.csv import write_csv
 
     reviews = Tables(spark, root).reviews()
-    cleaned = clean_reviews(reviews)
-    before = null_profile(reviews).select("column_name", F.col("nulls").alias("before"), "rows")
-    after = null_profile(cleaned).select("column_name", F.col("nulls").alias("after"))
-    before.join(after, "column_name").show(truncate=False)
-    write_csv(cleaned, job_dir(spark, "clean_reviews", root))
-    return cleaned
+    before, after = Observation("before"), Observation("after")
+
+    def nulls(df: DataFrame) -> list[Column]:
+        return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]]
+
+    # counted while the file is written, so the report costs no scan of its own
+    observed = clean_reviews(reviews.observe(before, *nulls(reviews)))
+    write_csv(observed.observe(after, *nulls(observed)), job_dir(spark, "clean_reviews", root))
+    print("before", before.get, "after", after.get)
+    return clean_reviews(reviews)
 
 
 def run_listing_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +110,17 @@ def scan_csv_positions(spark: SparkSession, path: str, fields: dict[str, int]) -
     return df.select(*[F.col(f"`{names[pos]}`").alias(name) for name, pos in fields.items()])
 
 
+def _city_records(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                  cities: Sequence[str] | None = None) -> DataFrame:
+    base = root.rstrip("/")
+    paths = [f"{base}/{c}/{table}.csv.gz" for c in cities] if cities else [f"{base}/*/{table}.csv.gz"]
+    raw = (spark.read.options(**READ_OPTIONS)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+           .schema(_text_schema(schema)).csv(paths))
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return raw.withColumn("dump_city", F.url_decode(folder))
+
+
 def scan_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.StructType,
                     required: Sequence[str], cities: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read ``<root>/<city>/<table>.csv.gz`` for every city folder (or only
@@ -118,14 +130,7 @@ def scan_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.
     Returns ``(rows, rejects)`` as ``scan_csv_typed`` does, with ``dump_city``.
     """
     schema = _as_struct(schema)
-    base = root.rstrip("/")
-    paths = [f"{base}/{c}/{table}.csv.gz" for c in cities] if cities else [f"{base}/*/{table}.csv.gz"]
-    raw = (spark.read.options(**READ_OPTIONS)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .schema(_text_schema(schema)).csv(paths))
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    raw = raw.withColumn("dump_city", F.url_decode(folder))
-    return _split_typed(raw, schema, required, extra=("dump_city",))
+    return _split_typed(_city_records(spark, root, table, schema, cities), schema, required, extra=("dump_city",))
 
 
 def land_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.StructType,
@@ -133,12 +138,16 @@ def land_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.
     """Land every city's dump of ``table`` as one Parquet table with its city.
 
     Unparseable records go to the ``quarantine`` table.  Both are written in
-    overwrite mode, so a rerun replaces instead of appending.  Returns the
-    landed table.
+    overwrite mode, so a rerun replaces instead of appending.  Each file is
+    unzipped and parsed once; its records wait on the executors' disks for the
+    second table.  Returns the landed table.
     """
-    rows, rejects = scan_city_dumps(spark, root, table, schema, required)
+    schema = _as_struct(schema)
+    records = _city_records(spark, root, table, schema).persist(StorageLevel.DISK_ONLY)
+    rows, rejects = _split_typed(records, schema, required, extra=("dump_city",))
     rows.write.mode("overwrite").parquet(out)
     rejects.write.mode("overwrite").parquet(quarantine)
+    records.unpersist()
     return spark.read.parquet(out)
 
 

@@ -26,3 +26,13 @@ def test_state_sums_equal_city_sums(spark, sf001):
     states = p.run_state_popularity(spark, sf001).groupBy().sum("n").first()[0]
     cities = p.run_city_popularity(spark, sf001).groupBy().sum("n").first()[0]
     assert states == cities
+
+
+def test_empty_and_missing_cities_have_folders_of_their_own(spark, tmp_path):
+    # Made-up rows for the test.
+    listings = spark.createDataFrame([("1", ""), ("2", None), ("3", "Austin"), ("4", "a/b")], "id string, city string").selectExpr(
+        "*", "'TX' AS state", "'Loft' AS room_type")
+    reviews = spark.createDataFrame([(i, i, "2018-01-01") for i in (1, 2, 3, 4)], "id long, listing_id long, date string")
+    back = p.partition_reviews_by_city(reviews, listings, str(tmp_path / "reviews"))
+    assert {(r.id, r.city) for r in back.collect()} == {(1, ""), (2, None), (3, "Austin"), (4, "a/b")}
+    assert len(list((tmp_path / "reviews").glob("city_key=*"))) == 4

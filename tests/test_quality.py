@@ -88,3 +88,14 @@ def test_sample_dumps_share_listing_ids(spark, sf001):
     reviews = t.reviews()
     total = reviews.where(reviews.listing_id.isin(list(chosen))).count()
     assert rev.where(rev.listing_id.isin(list(chosen))).count() == total
+
+
+def test_numbers_are_shown_in_plain_form(spark):
+    from staylens.operators.cleaning import inspect_records
+
+    values = [1e-20, 1.5e21, -2.5e-7, 12345678.25, 1e7, -1e300, 0.5, 0.0, float("nan"), None]
+    rows = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "id string, i int, v double")
+    shown = {r.row_no - 1: r.value for r in inspect_records(rows, "id", ["a"], ["i"]).where("column_name = 'v'").collect()}
+    assert [shown[i] for i in range(len(values))] == [
+        "0." + "0" * 19 + "1", "15" + "0" * 20 + ".0", "-0.00000025", "12345678.25", "10000000.0", "-1" + "0" * 300 + ".0",
+        "0.5", "0.0", "NaN", None]
