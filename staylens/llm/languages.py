@@ -9,21 +9,21 @@ sum wins.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.text import read_documents
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
-TRAINING_DOCUMENTS = 2_000   # labelled documents to learn from; bounds the model and the driver's work
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+TRAINING_DOCUMENTS = 500     # of each language to learn from; bounds the model and the driver's work
 MIN_COUNT = 3                # rarer words and groups are left to the shorter ones
 LONGEST_GROUP = 6
 KNOWN_WORDS = 300_000        # scored words a task remembers
@@ -86,13 +86,17 @@ def learn(labelled: Iterator[tuple[str, str]]) -> LanguageModel:
 
 
 def fit(docs: DataFrame, language: str = "lang", documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from a bounded random choice of labelled documents, the same for the same table."""
+    """Learn from a random choice of at most ``documents`` labelled documents per language, the same for the same table.
+
+    Only ids and labels are read to choose them.  Rows that share an id are chosen together.
+    """
     labelled = docs.filter(F.col(language).isNotNull() & F.col("text").isNotNull()).select(
         F.xxhash64("doc_id").alias("order"), "text", F.col(language).alias("language"))
-    last = labelled.select("order").orderBy("order").limit(documents).agg(F.max("order")).first()[0]
-    if last is None:
-        return learn(iter(()))
-    return learn((r.text, r.language) for r in labelled.filter(F.col("order") <= last).orderBy("order").collect())
+    place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
+    last = labelled.select("language", "order").withColumn("place", place).filter(F.col("place") <= documents).groupBy(
+        F.col("language").alias("name")).agg(F.max("order").alias("last"))
+    chosen = labelled.join(F.broadcast(last), (F.col("language") == F.col("name")) & (F.col("order") <= F.col("last")))
+    return learn((r.text, r.language) for r in chosen.orderBy("order", "language", "text").collect())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

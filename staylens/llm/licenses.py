@@ -1,12 +1,13 @@
 """License notices found by conditional compression.
 
 A text compresses better when the compressor already knows similar wording.
-Candidate blocks are runs of neighbouring lines and sentences, as notices are often
-wrapped over several lines or hold full stops and semicolons of their own.
-Each candidate block is compressed alone and again with every license's wording
-as a raw dictionary; licenses are ranked by the bytes saved.  The best one counts only
-if the block's wording confirms it: nearly all words must match one of
-its notices, and names and version numbers must match exactly.
+Every sentence or line that speaks of a license is compressed alone and again
+with each license's wording as a raw dictionary; licenses are ranked by the
+bytes saved.  For the ones that save enough, best first, the neighbouring lines
+and sentences that complete a notice are added, as notices are often wrapped
+over several lines or hold full stops of their own.  The license counts only if
+the wording confirms it: nearly all words must match one of its notices, and
+names and version numbers must match exactly.
 """
 
 from __future__ import annotations
@@ -57,13 +58,28 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
 }
+# Names under which short statements refer to a license, and how they are put.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "BSD-3-Clause"),
+    "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    "GPL-2.0": ("GNU General Public License v2", "GNU General Public License v2.0", "GPL-2.0", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License v3", "GNU General Public License v3.0", "GPL-3.0", "GPLv3"),
+    "ISC": ("ISC License", "ISC"),
+    "MIT": ("MIT License", "MIT"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "MPL-2.0"),
+}
+STATEMENTS = ("Licensed under the {}.", "Released under the {}.", "This project is licensed under the {}.",
+              "Distributed under the terms of the {}.", "SPDX-License-Identifier: {}")
 CANDIDATE = re.compile(r"licen[sc]e|public domain|permission|redistribut|warrant(?:y|ies)", re.IGNORECASE)
 SENTENCE = re.compile(r"[^\n]+?(?:[.:;](?=\s|$)|(?=\n|$))|\n")
 LINE_START = re.compile(r"\s*\n[^\w\n]*")  # a line break with the next line's indent or comment marks
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 # Words that can differ without changing which license a notice names.
-LOOSE = frozenset("a an and as by code content document file in is it license licensed of or page program project released "
-                  "software source terms text the this under v version work you".split())
+LOOSE = frozenset("a an and as by code content distributed document file identifier in is it license licensed of or page program project released "
+                  "software source spdx terms text the this under v version work you".split())
 LEVEL = 3
 LEAST_SAVING = 0.25      # share of the compressed size that the right dictionary saves
 MOST_DIFFERENT = 0.34    # words missing or added, against the notice's words
@@ -73,17 +89,14 @@ class LicenseMatcher:
     """Ranks and confirms licenses for one block of text at a time."""
 
     def __init__(self) -> None:
+        wordings = {name: [*notices, *[s.format(n) for n in NAMES[name] for s in STATEMENTS]] for name, notices in NOTICES.items()}
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.known = {name: zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
-            "\n".join(notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, notices in NOTICES.items()}
-        self.words = {name: [WORD.findall(n.lower()) for n in notices] for name, notices in NOTICES.items()}
-        self.telling: dict[str, list[tuple[list[str], str]]] = {}
-        for name, notices in self.words.items():
-            for words in notices:
-                telling = telling_words(words)
-                self.telling.setdefault(telling[0], []).append((telling, name))
-        for same_start in self.telling.values():
-            same_start.sort(key=lambda x: -len(x[0]))
+            "\n".join(notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, notices in wordings.items()}
+        self.words = {name: [WORD.findall(n.lower()) for n in notices] for name, notices in wordings.items()}
+        self.telling = {name: sorted({tuple(telling_words(w)) for w in own}, key=lambda t: (-len(t), t))
+                        for name, own in self.words.items()}
+        self.ranked: dict[str, list[tuple[float, str]]] = {}
         self.seen: dict[str, tuple[str, float, list[str]] | None] = {}
 
     def rank(self, block: str) -> list[tuple[float, str]]:
@@ -121,39 +134,65 @@ class LicenseMatcher:
             self.seen[block] = self.match(block)
         return self.seen[block]
 
-    def notices(self, text: str) -> Iterator[tuple[int, int, tuple[str, float, list[str]]]]:
-        """(start, end, match) of every notice in a text, in order and not overlapping.
+    def likely(self, blocks: list[str]) -> list[str]:
+        """Licenses whose wording saves enough of one of the blocks, the best first; recent answers are kept."""
+        best = dict.fromkeys(NOTICES, 0.0)
+        for block in blocks:
+            if block not in self.ranked:
+                if len(self.ranked) > 10_000:
+                    self.ranked = {}
+                self.ranked[block] = self.rank(block)
+            for saving, name in self.ranked[block]:
+                best[name] = max(best[name], saving)
+        return sorted((name for name, saving in best.items() if saving >= LEAST_SAVING), key=lambda n: (-best[n], n))
 
-        A block can only be confirmed when its telling words are those of a notice, so
-        only such runs are tried, the longest notice first.
-        """
+    def notices(self, text: str) -> Iterator[tuple[int, int, tuple[str, float, list[str]]]]:
+        """(start, end, match) of every notice in a text, in order and not overlapping."""
         parts = []
         for sentence in SENTENCE.finditer(text):
             if words := WORD.findall(sentence[0].lower()):
                 start = sentence.start() + len(sentence[0]) - len(sentence[0].lstrip())
-                parts.append((start, start + len(sentence[0].strip()), words, telling_words(words)))
+                parts.append((start, start + len(sentence[0].strip()), telling_words(words)))
         free = 0
-        for first in range(len(parts)):
-            if first < free or not parts[first][3]:
+        for at, (start, end, _) in enumerate(parts):
+            if at < free or not CANDIDATE.search(text, start, end):
                 continue
-            for telling, name in self.telling.get(parts[first][3][0], ()):
-                if (run := self.closest_run(text, parts, free, first, telling, name)) and (
+            # A line can be too short to tell, so it is also tried with the one before and the one after it.
+            wider = (parts[max(at - 1, free)][0], end), (start, parts[min(at + 1, len(parts) - 1)][1])
+            for name in self.likely([text[start:end], *[text[a:b] for a, b in wider if b - a > end - start]]):
+                if (run := self.run_around(text, parts, free, at, name)) and (
                         found := self.match_once(text[parts[run[0]][0]:parts[run[1]][1]])):
                     yield parts[run[0]][0], parts[run[1]][1], found
                     free = run[1] + 1
                     break
 
-    def closest_run(self, text: str, parts: list[tuple[int, int, list[str], list[str]]], free: int, first: int,
-                    telling: list[str], name: str) -> tuple[int, int] | None:
+    def run_around(self, text: str, parts: list[tuple[int, int, list[str]]], free: int, at: int,
+                   name: str) -> tuple[int, int] | None:
+        """First and last part of the license's longest notice that part ``at`` belongs to."""
+        anchors = [at]
+        if not parts[at][2]:  # such as "License:" before a name, or "License." after it
+            near = [i for i in range(max(free, at - 2), min(at + 3, len(parts))) if parts[i][2]]
+            anchors = sorted(near, key=lambda i: abs(i - at))
+        for telling in self.telling[name]:
+            for anchor in anchors:
+                first = anchor
+                while first >= free and set(parts[first][2]) <= set(telling):
+                    if parts[first][2] and (run := self.closest_run(text, parts, free, first, telling, name)) and run[1] >= anchor:
+                        return run
+                    first -= 1
+        return None
+
+    def closest_run(self, text: str, parts: list[tuple[int, int, list[str]]], free: int, first: int,
+                    telling: tuple[str, ...], name: str) -> tuple[int, int] | None:
         """First and last part of the run from ``first`` that has exactly these telling words.
 
         Neighbouring parts without telling words, such as a line "you may", belong to the
-        run when they bring it closer to the notice's wording.
+        run when they bring it closer to the notice's wording; "License." after a name too.
         """
         last, got = first, 0
         while True:
-            own = parts[last][3]
-            if telling[got:got + len(own)] != own:
+            own = parts[last][2]
+            if telling[got:got + len(own)] != tuple(own):
                 return None
             got += len(own)
             if got == len(telling):
@@ -166,9 +205,9 @@ class LicenseMatcher:
             return self.differences(text[parts[a][0]:parts[b][1]], name)[0]
 
         best = distance(first, last)
-        while first > free and not parts[first - 1][3] and (nearer := distance(first - 1, last)) < best:
+        while first > free and not parts[first - 1][2] and (nearer := distance(first - 1, last)) < best:
             first, best = first - 1, nearer
-        while last + 1 < len(parts) and not parts[last + 1][3] and (nearer := distance(first, last + 1)) < best:
+        while last + 1 < len(parts) and not parts[last + 1][2] and (nearer := distance(first, last + 1)) <= best:
             last, best = last + 1, nearer
         return first, last
 

@@ -90,3 +90,32 @@ def test_every_notice_is_found_plain_and_wrapped(spark):
         assert [(x.name, text[x.start:x.end]) for x in found[i]] == [cases[i]], text
     other = textwrap.fill(NOTICES["GPL-3.0"][1].replace("version 3", "version 7"), 72)
     assert find_licenses(spark.createDataFrame([(1, other)], "doc_id long, text string")).first().licenses == []
+
+
+def test_short_statements_are_found_by_compression(spark, monkeypatch):
+    # Made-up statements for the test; the last ones name no license that is known.
+    cases = [("MIT", "This project is licensed under the MIT License."), ("MIT", "SPDX-License-Identifier: MIT"),
+             ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), ("Apache-2.0", "Licensed under Apache-2.0."),
+             ("GPL-3.0", "Distributed under the terms of the GNU General Public License v3."),
+             ("GPL-2.0", "This software is released under the\nGNU General Public License v2.0."),
+             (None, "This project is licensed under the Example License."), (None, "Ask for permission first."),
+             (None, "Licensed under the GNU General Public License v7.")]
+    docs = spark.createDataFrame([(i, f"Some prose.\n{text}\nMore of it.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [x.name for x in r.licenses] for r in find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == [[name] if name else [] for name, _ in cases]
+    matcher = LicenseMatcher()
+    assert len(list(matcher.notices(cases[0][1]))) == 1
+    monkeypatch.setattr(LicenseMatcher, "rank", lambda self, block: [(0.0, name) for name in NOTICES])
+    assert not list(LicenseMatcher().notices(cases[0][1]))
+
+
+def test_rare_languages_are_learned_and_only_letters_count(spark):
+    # Made-up rows for the test: one label in a thousand is Spanish; ids are shared and rows repeated.
+    rows = [(i % 900, "the house is small and the garden is large", "en") for i in range(3000)]
+    rows += [(5000 + i, "la casa es pequeña y el jardín es grande", "es") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit(docs, documents=50)
+    texts = spark.createDataFrame([(1, "el jardín"), (1, "the garden"), (1, "the garden"), (None, "½ ² Ⅷ 42 _"), (2, None)],
+                                  "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.language) for r in identify(texts, model).collect()) == [
+        (0, "und"), (1, "en"), (1, "en"), (1, "es"), (2, "und")]
