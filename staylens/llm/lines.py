@@ -23,6 +23,7 @@ from staylens.llm.text import BLANKS, encoded, read_documents
 
 MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
+NO_ID = -2 ** 63  # stands for a null id, before all others
 
 
 def line_keys(lines: list[bytes]) -> list[int]:
@@ -47,7 +48,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
             yield pd.DataFrame({"key": np.array([k for own in keys for k in own], np.uint64).view(np.int64), "doc_id": ids})
 
     found = docs.select("doc_id", "text").filter("text is not null").mapInPandas(run, "key long, doc_id long")
-    return found.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).filter(
+    return found.distinct().groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).filter(
         F.col("n_docs") >= min_documents)
 
 
@@ -68,12 +69,14 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """All rows and columns of ``docs``, with repeated lines cut from ``text``.
 
     A repeated line stays only in the largest ``doc_id`` that has it, there as
-    often as it occurs.  ``doc_id`` must be unique.  Null and empty texts stay as they are.
+    often as it occurs.  Rows that share an id count as one document, as do all
+    rows without an id, which comes before every other.  Null and empty texts stay as they are.
     """
     return _probe(docs, min_documents, measured=False)
 
 
 def _probe(docs: DataFrame, min_documents: int, measured: bool) -> DataFrame:
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     index = write_index(repeated_lines(docs, min_documents), "key", ["n_docs", "last_doc"])
     schema = docs.schema
     if measured:
@@ -90,7 +93,7 @@ def _probe(docs: DataFrame, min_documents: int, measured: bool) -> DataFrame:
             else:
                 yield batch.assign(text=texts.to_numpy())
 
-    return docs.mapInPandas(run, schema)
+    return docs.mapInPandas(run, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def run_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,14 +8,16 @@ bucket.  Only the histogram reaches the driver: one count per distinct length.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.llm.sentencepieces import encode_documents
+from staylens.llm.storage import stored
 from staylens.llm.text import read_documents, words_of
-from staylens.session import checkpoint_root
 
 N_BUCKETS = 16
 TOKEN_BUDGET = 65_536
@@ -76,8 +78,9 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int = N_
     return Buckets(tuple(size[j] for j in sorted(ends)), best[n])
 
 
-def pack(docs: DataFrame, length: Column, n_buckets: int = N_BUCKETS, token_budget: int = TOKEN_BUDGET) -> DataFrame:
-    """(doc_id, n_tokens, bucket, batch, slot) for every row.
+def pack(docs: DataFrame, length: Column, n_buckets: int = N_BUCKETS, token_budget: int = TOKEN_BUDGET,
+         carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_tokens, bucket, batch, slot) for every row, and the ``carried`` columns.
 
     ``bucket`` is the padded length.  Batches are numbered from 0 inside a
     bucket and hold ``token_budget // bucket`` rows, but at least one: a document
@@ -88,8 +91,7 @@ def pack(docs: DataFrame, length: Column, n_buckets: int = N_BUCKETS, token_budg
     Rows are numbered in blocks of bounded size, whose offsets come from a
     small table of block counts, so no bucket has to pass through one task.
     """
-    checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")).checkpoint()
+    sized = stored(docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"), *carried))
     histogram = sized.filter("n_tokens > 0").groupBy("n_tokens").count().toPandas().sort_values("n_tokens")
     counts = histogram["count"].to_numpy(np.int64)
     buckets = optimal_buckets(histogram["n_tokens"].to_numpy(np.int64), counts, n_buckets)
@@ -105,11 +107,11 @@ def pack(docs: DataFrame, length: Column, n_buckets: int = N_BUCKETS, token_budg
         "b", "k", "coalesce(sum(count) over (partition by b order by k rows between unbounded preceding and 1 preceding), 0) as offset")
     numbered = inside.join(offsets, (inside["bucket"] == offsets["b"]) & (inside["block"] == offsets["k"])).withColumn(
         "row", F.col("row") + F.col("offset"))
-    per_batch = F.greatest(F.lit(1).cast("long"), F.expr(f"{token_budget} div bucket"))
+    per_batch = F.greatest(F.lit(1).cast("long"), F.expr(f"{token_budget} div nullif(bucket, 0)"))
     packed = numbered.select("doc_id", "n_tokens", "bucket", F.floor(F.col("row") / per_batch).alias("batch"),
-                             (F.col("row") % per_batch).alias("slot"))
+                             (F.col("row") % per_batch).alias("slot"), *carried)
     empty = placed.filter("bucket = 0").select("doc_id", "n_tokens", "bucket", F.lit(None).cast("long").alias("batch"),
-                                               F.lit(None).cast("long").alias("slot"))
+                                               F.lit(None).cast("long").alias("slot"), *carried)
     return packed.union(empty)
 
 
@@ -118,6 +120,15 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return pack(docs, F.size(words_of(docs["text"])))
 
 
+def pack_tokens(docs: DataFrame, model_file: str) -> DataFrame:
+    """Training batches: documents encoded by a SentencePiece model and packed by their number of tokens, with their ``ids``.
+
+    A null text has null ids and no batch.
+    """
+    encoded = encode_documents(docs, model_file)
+    return pack(encoded, F.when(F.col("ids").isNotNull(), F.size("ids")), carried=["ids"])
+
+
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bucket, batch and slot of every document."""
     return pack_documents(read_documents(spark, sf_dir))

@@ -185,6 +185,11 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return docs.filter(quality_of(docs["text"], rules)["kept"])
 
 
+def clean_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows whose ``text`` passes, without the lines and unfinished sentences that failed."""
+    return keep_good_documents(docs, rules).withColumn("text", clean_lines(F.col("text"), rules))
+
+
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per document: ``doc_id`` and the fields of :func:`quality_of`."""
     return docs.select("doc_id", quality_of(docs["text"], rules).alias("q")).select("doc_id", "q.*")

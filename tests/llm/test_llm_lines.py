@@ -59,3 +59,12 @@ def test_index_of_several_shards(spark, monkeypatch):
     assert index.n_shards == 8
     assert index.lookup(keys.view(np.uint64), "v", -1).tolist() == list(range(5000))
     assert (index.lookup((keys + 1).view(np.uint64), "v", -1) == -1).all()
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    # Made-up lines for the test.
+    often, lost, rare = "x" * 40, "y" * 40, "z" * 40
+    rows = [(i, often) for i in range(5)] + [(None, often)] + [(7, rare)] * 4 + [(8, rare)] + [(None, lost)] * 6
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        *[(i, "") for i in range(4)], (4, often), (None, ""), *[(7, rare)] * 4, (8, rare), *[(None, lost)] * 6]))
