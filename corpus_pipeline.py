@@ -7,22 +7,24 @@ the last finished stage.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm.lines import drop_repeated_lines
-from staylens.llm.packing import pack_documents
-from staylens.llm.quality import keep_good_documents
+from staylens.llm.packing import pack_tokens
+from staylens.llm.quality import clean_good_documents
 from staylens.llm.secrets import mask_live_secrets
+from staylens.llm.sentencepieces import MODEL_FILE
 from staylens.llm.simhash import keep_one_of_each_group
 from staylens.llm.text import read_documents
 from staylens.session import checkpoint_root
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_good_documents(docs)
+    """Documents that pass the quality rules, without their menu, boilerplate and unfinished lines."""
+    return clean_good_documents(docs)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bucket, batch and slot of each document."""
-    return pack_documents(docs)
+    """Token ids of each document with its bucket, batch and slot; the model lies in the folder ``TOKENIZER_DIR`` names."""
+    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
 STAGES = [
