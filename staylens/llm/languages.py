@@ -24,6 +24,7 @@ from staylens.llm.text import read_documents
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 TRAINING_DOCUMENTS = 500     # of each language to learn from; bounds the model and the driver's work
+MERGE_WAYS = 512
 MIN_COUNT = 3                # rarer words and groups are left to the shorter ones
 LONGEST_GROUP = 6
 KNOWN_WORDS = 300_000        # scored words a task remembers
@@ -92,9 +93,11 @@ def fit(docs: DataFrame, language: str = "lang", documents: int = TRAINING_DOCUM
     """
     labelled = docs.filter(F.col(language).isNotNull() & F.col("text").isNotNull()).select(
         F.xxhash64("doc_id").alias("order"), "text", F.col(language).alias("language"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    last = labelled.select("language", "order").withColumn("place", place).filter(F.col("place") <= documents).groupBy(
-        F.col("language").alias("name")).agg(F.max("order").alias("last"))
+    first = labelled.select("language", "order", (F.spark_partition_id() % MERGE_WAYS).alias("task"))
+    for group in (["language", "task"], ["language"]):  # in two steps, so the choices of many tasks don't meet in one
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        first = first.withColumn("place", place).filter(F.col("place") <= documents)
+    last = first.groupBy(F.col("language").alias("name")).agg(F.max("order").alias("last"))
     chosen = labelled.join(F.broadcast(last), (F.col("language") == F.col("name")) & (F.col("order") <= F.col("last")))
     return learn((r.text, r.language) for r in chosen.orderBy("order", "language", "text").collect())
 
