@@ -14,13 +14,16 @@ also occurs in a document with a smaller ``doc_id`` is removed.
 4. Documents drop the covered words.
 
 An anchor inside a very common passage has as many distinct passages as there
-are surroundings.  Such crowded anchors are settled window by window in a
-grouped minimum, which Spark spreads over all tasks.
+are surroundings, too many for one index.  Passages of such crowded anchors are cut
+finer: windows stay together only if they also share most of the words around the
+anchor, and if that is still too common, only if they are equal.  The finer
+passages then go through steps 2 and 3 like all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,7 +39,8 @@ from staylens.llm.word_hashes import RangeHasher, hashed_words, mixed, slices
 WINDOW = 50
 ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000   # words per index; bounds a task's memory
-CROWDED = 1000            # distinct passages of one anchor that are still indexed
+CROWDED = 1000            # distinct passages of one anchor that go into one index
+FINER_CUTS = (8, 1)       # most windows that stay together when passages of crowded anchors are cut again
 
 
 def passages_of(texts: list[str | None]) -> dict[str, np.ndarray]:
@@ -67,60 +71,111 @@ def passages_of(texts: list[str | None]) -> dict[str, np.ndarray]:
             "passage": ranges(first, first + count + WINDOW - 1).view(np.int64)}
 
 
+PASSAGES = "doc_id long, version long, start int, windows int, anchor long, passage long"
+
+
+def with_versions(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text): the version tells texts apart that share an id, and is 0 for all others."""
+    shared = stored(docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("shared_id")).count().filter(
+        "count > 1").select("shared_id"))
+    version = F.when(F.col("shared_id").isNull(), F.lit(0)).otherwise(F.xxhash64("text"))
+    return docs.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("shared_id"), "left").select(
+        "doc_id", version.alias("version"), "text")
+
+
 def cut_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, windows, anchor, passage) for all documents of at least one window."""
+    """(doc_id, version, start, windows, anchor, passage) for all documents of at least one window."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
-            for part in slices([len(t or "") for t in texts]):
+            texts = batch["text"].tolist()
+            for part in slices([len(t) for t in texts]):
                 found = passages_of(texts[part])
-                found["doc_id"] = ids[part][found.pop("text")]
-                yield pd.DataFrame(found)
+                own = batch[["doc_id", "version"]].iloc[part].iloc[found.pop("text")]
+                yield own.reset_index(drop=True).assign(**found)
 
-    return docs.select("doc_id", "text").filter("text is not null").mapInPandas(
-        run, "doc_id long, start int, windows int, anchor long, passage long")
+    return docs.filter("text is not null").mapInPandas(run, PASSAGES)
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the ``wanted`` passages (anchor, passage, doc_id, start, windows, crowded)."""
-    lists = wanted.groupBy(F.col("doc_id").alias("owner")).agg(
-        F.collect_list(F.struct("anchor", "passage", "start", "windows", "crowded")).alias("parts"))
+def finer_passages(words: np.ndarray, start: np.ndarray, windows: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Passages cut into shorter ones of at most ``most`` windows: (index of the passage, first word, windows, key, hash).
 
+    ``start`` counts in ``words``, the word hashes of all texts.  The cuts lie at
+    fixed distances from the anchor, so equal windows still meet: the key is a
+    hash of the words that all windows between two such cuts have.
+    """
+    ranges = RangeHasher(words)
+    groups = start[:, None] + np.arange(WINDOW - ANCHOR_WORDS + 1)
+    anchor = start + ranges(groups, groups + ANCHOR_WORDS).argmin(axis=1)
+    row, at = expand(windows)
+    first = start[row] + at
+    zone = (anchor[row] - first) // most
+    runs = edges_of_runs(row * WINDOW + zone)
+    row, first, zone, count = row[runs[:-1]], first[runs[:-1]], zone[runs[:-1]], np.diff(runs)
+    core = anchor[row] - zone * most
+    return row, first, count, ranges(core, core + WINDOW - most + 1), ranges(first, first + count + WINDOW - 1)
+
+
+def cut_finer(docs: DataFrame, passages: DataFrame, most: int) -> DataFrame:
+    """The given passages in pieces of at most ``most`` windows, with the same columns."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"].str.len().tolist()):
+                rows = batch.iloc[part]
+                words, sizes = hashed_words(rows["text"].tolist())
+                text = np.repeat(np.arange(len(rows)), rows["start"].str.len().to_numpy(np.int64))
+                begin = (np.cumsum(sizes) - sizes)[text]
+                start, windows, anchor = (np.concatenate(rows[c].to_numpy()) for c in ("start", "windows", "anchor"))
+                row, first, count, key, passage = finer_passages(words, begin + start, windows.astype(np.int64), most)
+                yield rows[["doc_id", "version"]].iloc[text[row]].reset_index(drop=True).assign(
+                    start=first - begin[row], windows=count, anchor=mixed(key + anchor[row].view(np.uint64)).view(np.int64),
+                    passage=passage.view(np.int64))
+
+    return _with_text(docs, passages, "start", "windows", "anchor").mapInPandas(run, PASSAGES)
+
+
+def _with_text(docs: DataFrame, passages: DataFrame, *columns: str) -> DataFrame:
+    """Documents that have any of the ``passages``, with an array of each of the passages' ``columns``."""
+    lists = passages.groupBy(F.col("doc_id").alias("owner"), F.col("version").alias("owner_version")).agg(
+        F.collect_list(F.struct(*columns)).alias("parts"))
+    same = (docs["doc_id"] == lists["owner"]) & (docs["version"] == lists["owner_version"])
+    return docs.join(lists, same).select("doc_id", "version", "text", *[f"parts.{c}" for c in columns])
+
+
+def _texts_of(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """(anchor, passage, doc_id, words) of the given passages."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words, parts = [], batch["anchor"].str.len().to_numpy(np.int64)
             for text, starts, windows in zip(batch["text"], batch["start"], batch["windows"]):
                 own = words_in(text)
                 words += [b" ".join(own[s:e]) for s, e in zip(starts.tolist(), (starts + windows + WINDOW - 1).tolist())]
-            columns = {c: np.concatenate(batch[c].to_numpy()) for c in ("anchor", "passage", "crowded")} if len(batch) else {}
+            columns = {c: np.concatenate(batch[c].to_numpy()) for c in ("anchor", "passage")} if len(batch) else {}
             yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), parts),
                                 "words": [w.decode() for w in words]})
 
-    joined = docs.join(lists, docs["doc_id"] == lists["owner"])
-    return joined.select("doc_id", "text", "parts.anchor", "parts.passage", "parts.start", "parts.windows",
-                         "parts.crowded").mapInPandas(
-        run, "anchor long, passage long, crowded boolean, doc_id long, words string")
-
-
-FOUND = "passage long, offset int, windows int, first_doc long"
+    return _with_text(docs, passages, "anchor", "passage", "start", "windows").mapInPandas(
+        run, "anchor long, passage long, doc_id long, words string")
 
 
 def _search_shards(passages: DataFrame) -> DataFrame:
     """Smallest document of every window, from one index per shard of anchors."""
+    same = ["anchor", "passage"]  # a repeated row brings its passages again
+
     def search(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.drop_duplicates(same)
         words, sizes = hashed_words(shard["words"].tolist())
         index = PassageIndex(words, sizes, shard["doc_id"].to_numpy(), WINDOW)
         passage, offset, owner = index.first_owners()
         order = np.lexsort((offset, passage))
         passage, owner = passage[order], owner[order]  # one row for neighbouring windows of the same document
         runs = np.flatnonzero(np.append(True, (passage[1:] != passage[:-1]) | (owner[1:] != owner[:-1])))
-        return pd.DataFrame({"passage": shard["passage"].to_numpy()[passage[runs]], "offset": offset[order][runs],
-                             "windows": np.diff(np.append(runs, len(order))), "first_doc": owner[runs]})
+        return shard[same].iloc[passage[runs]].reset_index(drop=True).assign(
+            offset=offset[order][runs], windows=np.diff(np.append(runs, len(order))), first_doc=owner[runs])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:  # sorted by anchor; a shard ends between two anchors
-            batch = batch[~batch["crowded"]]
+            batch = batch.drop_duplicates(same)
             anchors = batch["anchor"].to_numpy()
             bounds = edges_of_runs(anchors)
             lengths = batch["words"].str.count(" ").to_numpy() + 1
@@ -133,52 +188,38 @@ def _search_shards(passages: DataFrame) -> DataFrame:
         if waiting:
             yield search(pd.concat(waiting))
 
-    return passages.sortWithinPartitions("anchor").mapInPandas(run, FOUND)
-
-
-def _search_windows(passages: DataFrame) -> DataFrame:
-    """The same answer for passages of crowded anchors, from a grouped minimum over single windows."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[batch["crowded"]]
-            words, sizes = hashed_words(batch["words"].tolist())
-            row, offset = expand(sizes - WINDOW + 1)
-            at = (np.cumsum(sizes) - sizes)[row] + offset
-            yield pd.DataFrame({"passage": batch["passage"].to_numpy()[row], "offset": offset,
-                                "doc_id": batch["doc_id"].to_numpy()[row],
-                                "window": RangeHasher(words)(at, at + WINDOW).view(np.int64)})
-
-    windows = passages.mapInPandas(run, "passage long, offset int, doc_id long, window long")
-    first = windows.groupBy(F.col("window").alias("same")).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last"))
-    first = stored(first.filter("first_doc < last").select("same", "first_doc"))
-    earlier = (windows["window"] == first["same"]) & (first["first_doc"] < windows["doc_id"])
-    return windows.join(first, earlier).select("passage", "offset", F.lit(1).alias("windows"), "first_doc")
+    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        run, "anchor long, passage long, offset int, windows int, first_doc long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, covered): runs of each document's windows that an earlier document has.
+    """(doc_id, version, covered): runs of each document's windows that an earlier document has.
 
     A run has its ``first`` word and its number of ``windows``.
     Documents without any are absent.
     """
-    passages = stored(cut_passages(docs))
-    # Join sides are stored, so that Spark can split the partition of a very common anchor.
-    shared = stored(passages.groupBy(F.col("anchor").alias("shared")).agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("shared"))
-    passages = stored(passages.join(shared, passages["anchor"] == shared["shared"], "left_semi"))
-    distinct = stored(passages.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "start", "windows")).alias("o")))
-    crowded = stored(distinct.groupBy(F.col("anchor").alias("a")).agg(
-        (F.count("*") > CROWDED).alias("crowded")).filter("crowded"))
-    wanted = distinct.join(crowded, distinct["anchor"] == crowded["a"], "left").select(
-        "anchor", "passage", "o.*", F.coalesce("crowded", F.lit(False)).alias("crowded"))
-    # Both searches read the same exchange; each skips the other's passages.
-    texts = _texts_of(docs, wanted).repartition(F.expr("if(crowded, passage, anchor)"))
-    own = wanted.filter("crowded").select("passage", F.lit(0).alias("offset"), "windows", F.col("doc_id").alias("first_doc"))
-    found = _search_shards(texts).union(_search_windows(texts)).union(own)
-    runs = found.groupBy(F.col("passage").alias("same"), "first_doc").agg(
+    passages, cuts, every, distinct_ones = stored(cut_passages(docs)), iter(FINER_CUTS), [], []
+    while True:
+        # Join sides are stored, so that Spark can split the partition of a very common anchor.
+        shared = stored(passages.groupBy(F.col("anchor").alias("shared")).agg(
+            F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("shared"))
+        passages = stored(passages.join(shared, passages["anchor"] == shared["shared"], "left_semi"))
+        distinct = stored(passages.groupBy("anchor", "passage").agg(
+            F.min(F.struct("doc_id", "version", "start", "windows")).alias("o")).select("anchor", "passage", "o.*"))
+        crowded = stored(distinct.groupBy(F.col("anchor").alias("crowded")).count().filter(F.col("count") > CROWDED))
+        if crowded.isEmpty():
+            break
+        every.append(passages.join(crowded, passages["anchor"] == crowded["crowded"], "left_anti"))
+        distinct_ones.append(distinct.join(crowded, distinct["anchor"] == crowded["crowded"], "left_anti"))
+        again = passages.join(crowded, passages["anchor"] == crowded["crowded"], "left_semi")
+        passages = stored(cut_finer(docs, again, next(cuts)))  # the last cut leaves one passage per anchor
+    passages, distinct = reduce(DataFrame.union, every, passages), reduce(DataFrame.union, distinct_ones, distinct)
+    runs = _search_shards(_texts_of(docs, distinct)).groupBy(
+        F.col("anchor").alias("same_anchor"), F.col("passage").alias("same"), "first_doc").agg(
         F.collect_list(F.struct("offset", "windows")).alias("runs"))
-    hits = passages.join(runs, (passages["passage"] == runs["same"]) & (runs["first_doc"] < passages["doc_id"]))
-    return hits.select("doc_id", "start", F.explode("runs").alias("run")).groupBy("doc_id").agg(
+    hits = passages.join(runs, (passages["anchor"] == runs["same_anchor"]) & (passages["passage"] == runs["same"])
+                         & (runs["first_doc"] < passages["doc_id"]))
+    return hits.select("doc_id", "version", "start", F.explode("runs").alias("run")).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct((F.col("start") + F.col("run.offset")).alias("first"), "run.windows")).alias("covered"))
 
 
@@ -191,25 +232,32 @@ def uncovered(words: list[bytes], first: np.ndarray, windows: np.ndarray) -> lis
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every document.
+    """(doc_id, n_words, n_removed, kept) for every row.
 
     ``kept`` holds the remaining words joined by one space; a null, empty or
-    blank text has none.  ``doc_id`` must be unique; other columns are ignored.
+    blank text has none.  Rows without a ``doc_id`` lose nothing and take nothing from others.
+    Rows that share one lose only what a smaller id has, so repeated rows stay alike.
+    Other columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, first, windows in zip(batch["doc_id"], batch["text"], batch["first"], batch["windows"]):
+            for text, first, windows in zip(batch["text"], batch["first"], batch["windows"]):
                 words = words_in(text)
                 kept = words if first is None else uncovered(words, first, windows)
-                rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
-
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")  # one plan for both joins: the text is shuffled once
-    repeated = repeated_windows(docs).withColumnRenamed("doc_id", "repeated")
-    joined = docs.join(repeated, docs["doc_id"] == repeated["repeated"], "left")
-    return joined.select("doc_id", "text", "covered.first", "covered.windows").mapInPandas(
-        run, "doc_id long, n_words long, n_removed long, kept string")
+                rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            yield batch[["known", "id"]].join(pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]))
+
+    docs = with_versions(docs)
+    known = docs.filter("doc_id is not null")  # one plan for both joins: the text is shuffled once
+    repeated = repeated_windows(known).withColumnsRenamed({"doc_id": "repeated", "version": "repeated_version"})
+    same = (known["doc_id"] == repeated["repeated"]) & (known["version"] == repeated["repeated_version"])
+    joined = known.join(repeated, same, "left").select(F.lit(True).alias("known"), F.col("doc_id").alias("id"), "text", "covered")
+    others = docs.filter("doc_id is null").select(
+        F.lit(False).alias("known"), F.lit(0).alias("id"), "text", F.lit(None).cast(joined.schema["covered"].dataType).alias("covered"))
+    cleaned = joined.union(others).select("known", "id", "text", "covered.first", "covered.windows").mapInPandas(
+        run, "known boolean, id long, n_words long, n_removed long, kept string")
+    return cleaned.select(F.when(F.col("known"), F.col("id")).alias("doc_id"), "n_words", "n_removed", "kept")
 
 
 def run_substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,12 +45,26 @@ def test_made_up_documents(spark, monkeypatch):
     rows = [(d, t, "x") for d, t in docs]
     table = spark.createDataFrame(rows, "doc_id long, text string, anchor string")
     check(remove_repeated_passages(table), docs)
+    cuts, cut_finer = [], substrings.cut_finer
+    monkeypatch.setattr(substrings, "cut_finer", lambda d, p, most: cuts.append(most) or cut_finer(d, p, most))
     monkeypatch.setattr(substrings, "CROWDED", 3)
     monkeypatch.setattr(substrings, "SHARD_WORDS", 500)
     check(remove_repeated_passages(table), docs)
+    assert cuts == [8, 1]
     assert remove_repeated_passages(table.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_shared_ids(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join(f"v{rng.randrange(10**6)}" for _ in range(n)) for n in (60, 300, 80))
+    rows = [(None, one), (None, None), (1, two), (1, one + " end"), (1, one + " end"), (2, one), (2, one), (2, "x " + two), (2, three),
+            (2, three), (3, three)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(table).collect()))
+    assert got == [(0, 0, 0), (0, 60, 0), (1, 61, 0), (1, 61, 0), (1, 300, 0), (2, 60, 60), (2, 60, 60), (2, 80, 0), (2, 80, 0),
+                   (2, 301, 300), (3, 80, 80)]
+
+
 def test_real_tables(spark, sf001, odd):
     for root in (sf001, odd):
         docs = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(root, "documents.parquet")).collect()]
