@@ -130,15 +130,21 @@ def cut_finer(docs: DataFrame, passages: DataFrame, most: int) -> DataFrame:
                     start=first - begin[row], windows=count, anchor=mixed(key + anchor[row].view(np.uint64)).view(np.int64),
                     passage=passage.view(np.int64))
 
-    return _with_text(docs, passages, "start", "windows", "anchor").mapInPandas(run, PASSAGES)
+    lists = stored(_lists_of(passages, "start", "windows", "anchor"))  # few as a rule, and then no text is shuffled
+    return _with_text(docs, lists).mapInPandas(run, PASSAGES)
 
 
-def _with_text(docs: DataFrame, passages: DataFrame, *columns: str) -> DataFrame:
-    """Documents that have any of the ``passages``, with an array of each of the passages' ``columns``."""
-    lists = passages.groupBy(F.col("doc_id").alias("owner"), F.col("version").alias("owner_version")).agg(
+def _lists_of(passages: DataFrame, *columns: str) -> DataFrame:
+    """One row per document: the given columns of all its passages."""
+    return passages.groupBy(F.col("doc_id").alias("owner"), F.col("version").alias("owner_version")).agg(
         F.collect_list(F.struct(*columns)).alias("parts"))
+
+
+def _with_text(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The documents of ``lists``, with an array for each of the passages' columns."""
     same = (docs["doc_id"] == lists["owner"]) & (docs["version"] == lists["owner_version"])
-    return docs.join(lists, same).select("doc_id", "version", "text", *[f"parts.{c}" for c in columns])
+    return docs.join(lists, same).select("doc_id", "version", "text", *[
+        f"parts.{c}" for c in lists.schema["parts"].dataType.elementType.names])
 
 
 def _texts_of(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -153,7 +159,7 @@ def _texts_of(docs: DataFrame, passages: DataFrame) -> DataFrame:
             yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), parts),
                                 "words": [w.decode() for w in words]})
 
-    return _with_text(docs, passages, "anchor", "passage", "start", "windows").mapInPandas(
+    return _with_text(docs, _lists_of(passages, "anchor", "passage", "start", "windows")).mapInPandas(
         run, "anchor long, passage long, doc_id long, words string")
 
 
