@@ -8,9 +8,11 @@ of pair-encoding models follow from them.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -30,6 +32,10 @@ CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, PAIRS = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
+# Appended to a model file, these normaliser settings (no character map, no prefix, all spaces kept)
+# replace its own: the original library then takes normalised chunks as they are.
+AS_IS = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
+DIFFERENT = "the rebuilt tokenizer differs from the model on {!r}"
 
 
 @dataclass
@@ -131,7 +137,10 @@ class PieceCoder:
 
     Texts are cut into chunks that the model never joins.  Most chunks recur, so only
     new ones are encoded, all at once and on as many threads as the library
-    is given.
+    is given.  Each new chunk is also encoded by the original library, and a
+    difference is an error.  Unigram models are compared by whole texts: where
+    several encodings score the same, rounding over the whole text decides, so
+    the original's choice is taken.
     """
 
     KNOWN_CHUNKS = 200_000  # bounds the memory for remembered chunks
@@ -146,6 +155,8 @@ class PieceCoder:
         self.cut = CHUNK.findall if self.whole.pre_tokenizer else lambda text: [text]
         self.chunks = Tokenizer.from_str(self.whole.to_str())
         self.chunks.normalizer = normalizers.Sequence([])
+        self.scores = np.array([score for _, score, _ in model.pieces]) if model.kind == UNIGRAM else None
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=data + (AS_IS if self.scores is None else b""))
         self.known: dict[str, bytes] = {}  # the ids as 32-bit integers
         self.bytes_of = {i: bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(SPACE, " ").encode()
                          for i, (piece, _, kind) in enumerate(model.pieces)}
@@ -166,7 +177,15 @@ class PieceCoder:
                 found[i] = fresh[own[i]]
         if len(self.known) < self.KNOWN_CHUNKS:  # frequent chunks come early, so the first ones stay
             self.known |= fresh
-        return [np.frombuffer(b"".join(found), np.int32) for found in coded]
+        ids = [np.frombuffer(b"".join(found), np.int32) for found in coded]
+        return ids if self.scores is None else list(map(self._settled, texts, ids, self.original.encode(texts, num_threads=1)))
+
+    def _settled(self, text: str, ids: np.ndarray, want: list[int]) -> np.ndarray:
+        """The original's ids, if they score the same."""
+        wanted = np.array(want, np.int32)
+        if not math.isclose(self.scores[ids].sum(), self.scores[wanted].sum(), rel_tol=1e-5):
+            raise ValueError(DIFFERENT.format(text[:80]))
+        return wanted
 
     def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of each chunk.  The library gets chunks as words of larger inputs, which costs it less than single ones."""
@@ -177,6 +196,10 @@ class PieceCoder:
             ends = 4 * np.searchsorted(encoding.word_ids, np.arange(len(group) + 1))
             ids, ends = np.array(encoding.ids, np.int32).tobytes(), ends.tolist()
             found |= {chunk: ids[begin:end] for chunk, begin, end in zip(group, ends, ends[1:])}
+            if self.scores is None:
+                for chunk, want in zip(group, self.original.encode(group, num_threads=1)):
+                    if found[chunk] != array("i", want).tobytes():
+                        raise ValueError(DIFFERENT.format(chunk[:80]))
         return found
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
@@ -203,7 +226,7 @@ def check_parity(coder: PieceCoder, data: bytes, texts: list[str]) -> None:
     original = sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts, num_threads=1)
     for text, ids, want in zip(texts, coder.encode(texts), original):
         if ids.tolist() != want:
-            raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:80]!r}")
+            raise ValueError(DIFFERENT.format(text[:80]))
 
 
 def encode_documents(docs: DataFrame, model_file: str, parity_texts: int = 100, threads: int = 2) -> DataFrame:
@@ -211,9 +234,10 @@ def encode_documents(docs: DataFrame, model_file: str, parity_texts: int = 100,
 
     ``round_trip`` tells whether decoding the ids gives the text back; it is
     false for texts that hold the space mark itself.  A null text has null
-    ids.  Every task first compares ``parity_texts`` of its texts with the
-    original library and fails on a difference.  ``threads`` is the number of
-    threads that encode a task's batches.
+    ids.  Every new chunk of text is compared with the original library; every task
+    also compares ``parity_texts`` whole texts, which checks the normaliser.  A
+    difference fails the task.  ``threads`` is the number of threads that encode
+    a task's batches.
     """
     with open(model_file, "rb") as file:
         data = file.read()
