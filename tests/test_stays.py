@@ -27,6 +27,19 @@ def test_stays_cross_months_and_end_at_gaps(spark):
     assert sorted(map(tuple, got)) == [(1, date(2018, 3, 31), date(2018, 4, 1), 2), (1, date(2018, 4, 3), date(2018, 4, 3), 1)]
 
 
+def test_booked_nights_earn_the_last_price_asked(spark):
+    listings = spark.createDataFrame([("1", "Rome", "2018-01-01", "Loft"), ("1", "Oslo", None, "Room")],
+                                     "id string, city string, last_scraped string, room_type string")
+    rows = [(1, "2018-03-05", "2018-01-01", "t", "$90"), (1, "2018-03-05", "2018-01-02", "t", "$80"),
+            (1, "2018-03-05", "2018-01-02", "t", "$70"), (1, "2018-03-05", "2018-01-03", "f", None),
+            (1, "2018-03-06", "2018-01-01", "f", "n/a"), (1, "2018-03-07", "2018-01-01", "f", "$5"),
+            (1, "2018-03-07", "2018-01-02", "t", None), (2, "2018-03-07", "2018-01-02", "f", "$5")]
+    scrapes = spark.createDataFrame(rows, "listing_id long, date string, last_scraped string, available string, price string")
+    twice = scrapes.union(scrapes)
+    assert list(map(tuple, stays.booked_revenue(twice, listings).collect())) == [("Rome", "2018-03", 2, 1, Decimal("70.00"))]
+    assert list(map(tuple, stays.booking_lead_times(twice, listings).collect())) == [("Loft", "2018-03", 1, 1, 61)]
+
+
 def test_guests_move_between_cities(spark):
     listings = spark.createDataFrame([("1", "Austin ", "2018-01-01"), ("1", None, "2018-02-01"), ("2", "BOSTON", None),
                                       ("x", "Dallas", None)], "id string, city string, last_scraped string")
@@ -39,11 +52,13 @@ def test_guests_move_between_cities(spark):
 
 
 @pytest.mark.parametrize("run, sql", [(stays.run_listing_price_changes, stays.LISTING_PRICE_CHANGES_SQL),
-                                      (stays.run_booked_stays, stays.BOOKED_STAYS_SQL)])
+                                      (stays.run_booked_stays, stays.BOOKED_STAYS_SQL),
+                                      (stays.run_booked_revenue, stays.BOOKED_REVENUE_SQL),
+                                      (stays.run_booking_lead_times, stays.BOOKING_LEAD_TIMES_SQL)])
 def test_results_equal_their_sql(spark, sf001, odd, run, sql):
     for root in (sf001, odd):
         con = duckdb.connect()
-        for name in ("calendar", "calendar_scrapes"):
+        for name in ("calendar", "calendar_scrapes", "listings"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
         assert normalized(map(tuple, run(spark, root).collect())) == normalized(con.execute(sql).fetchall())
 
