@@ -48,7 +48,8 @@ def merge_tables(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     fields = [f"_{i}" for i in range(width)]
     records = (spark.read.options(**READ_OPTIONS).schema(", ".join(f"{f} string" for f in fields)).csv(paths)
                .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
-    placed = records.join(headers.join(places, "header").select("file", "places"), "file")
+    # Compressed dumps look small to the planner; only the short list of files may be sent to every executor.
+    placed = records.join(F.broadcast(headers.join(places, "header").select("file", "places")), "file")
     return placed.select(*[F.get("values", F.get("places", F.lit(i))).alias(n) for i, n in enumerate(names)])
 
 

@@ -2,7 +2,7 @@
 
 import gzip
 
-from staylens.sources.merge import filled_columns, merge_folder
+from staylens.sources.merge import filled_columns, merge_folder, merge_tables
 
 
 def write(folder, city, kind, text):
@@ -29,3 +29,14 @@ def test_folder_becomes_one_table_per_kind(spark, tmp_path):
     counts = {(r.kind, r.column_name): (r.rows, r.filled) for r in filled_columns(tables).collect()}
     assert counts == {("listings", "id"): (5, 5), ("listings", "name"): (5, 2), ("listings", "price"): (5, 3),
                       ("listings", "note, long"): (5, 2), ("listings", "name.x"): (5, 0), ("reviews", "id"): (2, 2)}
+
+
+def test_records_are_not_sent_to_every_executor(spark, tmp_path):
+    # Made-up dumps for the test: many records that compress to almost nothing.
+    write(tmp_path, "austin", "calendar", "listing_id,date\n" + "1,2018-01-01\n" * 20000)
+    write(tmp_path, "boston", "calendar", "date,listing_id\n" + "2018-01-01,2\n" * 20000)
+    merged = merge_tables(spark, f"{tmp_path}/*/calendar.csv.gz")
+    joins = [line for line in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]  # the outer join has the records on its left
+    assert {(r.listing_id, r.date): r["count"] for r in merged.groupBy("listing_id", "date").count().collect()} == {
+        ("1", "2018-01-01"): 20000, ("2", "2018-01-01"): 20000}
