@@ -117,8 +117,9 @@ def _city_records(spark: SparkSession, root: str, table: str, schema: T.StructTy
     raw = (spark.read.options(**READ_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .schema(_text_schema(schema)).csv(paths))
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    return raw.withColumn("dump_city", F.url_decode(folder))
+    steps = F.split("_metadata.file_path", "/")
+    in_parts = F.element_at(steps, -2).endswith(".csv.gz")  # the dump is a folder of part files
+    return raw.withColumn("dump_city", F.url_decode(F.element_at(steps, F.when(in_parts, -3).otherwise(-2))))
 
 
 def scan_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.StructType,
@@ -126,7 +127,9 @@ def scan_city_dumps(spark: SparkSession, root: str, table: str, schema: str | T.
     """Read ``<root>/<city>/<table>.csv.gz`` for every city folder (or only
     the named ``cities``).
 
-    The city is the folder name, taken from the file path of each record.
+    The city is the folder name, taken from the file path of each record.  A
+    large city's dump may be a folder of part files of that name, each with a
+    header, so that several tasks read it.
     Returns ``(rows, rejects)`` as ``scan_csv_typed`` does, with ``dump_city``.
     """
     schema = _as_struct(schema)
