@@ -130,8 +130,10 @@ def cut_finer(docs: DataFrame, passages: DataFrame, most: int) -> DataFrame:
                     start=first - begin[row], windows=count, anchor=mixed(key + anchor[row].view(np.uint64)).view(np.int64),
                     passage=passage.view(np.int64))
 
-    lists = stored(_lists_of(passages, "start", "windows", "anchor"))  # few as a rule, and then no text is shuffled
-    return _with_text(docs, lists).mapInPandas(run, PASSAGES)
+    lists = stored(_lists_of(passages, "start", "windows", "anchor"))
+    owners = stored(lists.select("owner", "owner_version"))  # small as a rule, and then only their texts are shuffled
+    same = (docs["doc_id"] == owners["owner"]) & (docs["version"] == owners["owner_version"])
+    return _with_text(docs.join(owners, same, "left_semi"), lists).mapInPandas(run, PASSAGES)
 
 
 def _lists_of(passages: DataFrame, *columns: str) -> DataFrame:

@@ -54,6 +54,20 @@ def test_made_up_documents(spark, monkeypatch):
     assert remove_repeated_passages(table.limit(0)).count() == 0
 
 
+def test_only_texts_that_are_cut_again_are_shuffled(spark, tmp_path):
+    spark.createDataFrame([(d, 0, t) for d, t in made_up_documents()], "doc_id long, version long, text string").coalesce(
+        1).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    passages = substrings.cut_passages(docs.filter("doc_id = 200")).coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")  # less than the passages, more than the ids, of one document
+    try:
+        plan = substrings.cut_finer(docs, passages, 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0] and "BroadcastHashJoin" in joins[1] and "LeftSemi" in joins[1]
+
+
 def test_rows_without_or_with_shared_ids(spark):
     rng = random.Random(5)
     one, two, three = (" ".join(f"v{rng.randrange(10**6)}" for _ in range(n)) for n in (60, 300, 80))
