@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.feeds import decode_review_messages
+from staylens.llm.storage import stored
 from staylens.session import job_dir
 from staylens.sources.tables import Tables, table_path
 from staylens.streaming import jobs
@@ -137,7 +138,12 @@ def audit_leaders(spark: SparkSession, reviews: DataFrame, listings: DataFrame,
 
 
 def run_stream_top_city_audit(spark: SparkSession, root: str) -> DataFrame:
-    """The leader report recomputed in batch, with its differences from the streaming table written beside it."""
+    """The leader report recomputed in batch, with its differences from the streaming table written beside it.
+
+    The decoded messages are stored first, since Spark moves filters on decoded
+    columns down to the payloads, where they parse each of them many times.
+    """
     t = Tables(spark, root)
-    return audit_leaders(spark, decode_review_messages(t.review_feed()).where("ok"), t.listings(),
+    messages = stored(decode_review_messages(t.review_feed()).select("ok", "listing_id", "ingest_ts", "date"))
+    return audit_leaders(spark, messages.where("ok"), t.listings(),
                          run_stream_top_city(spark, root), f"{job_dir(spark, 'stream_top_city_audit', root)}/differences")

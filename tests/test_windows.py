@@ -97,3 +97,16 @@ def test_result_tables_keep_few_folders(spark, tmp_path):
     assert [r.n for r in newest.read(spark, newest.schema).collect()] == [50]
     assert folders(tmp_path / "newest") <= 2 + 8 + 3
     assert folders(tmp_path / "windows") <= 2 + 8 + 26 // 4
+
+
+def test_audit_parses_each_message_once(spark, tmp_path):
+    payloads = ['{"listing_id": 1, "date": "2018-01-05"}', '{"listing_id": 1, "date": "2018-01-05"}',  # made up for the test
+                '{"listing_id": 3, "date": "2018-01-06"}', '{"listing_id": 2, "date": "2018-01-06"}',
+                '{"listing_id": 1, "date": "2018-02-30"}', '{"listing_id": 1, "date": null}', '{"listing_id": 9, "date": "2018-01-05"}',
+                '{"listing_id": "1", "date": "2018-03-05"}', '{"listing_id": null, "date": "2018-03-05"}', "junk", "", None]
+    spark.createDataFrame([(i, START, p) for i, p in enumerate(payloads)], FEED_SCHEMA).write.parquet(f"{tmp_path}/review_feed.parquet")
+    spark.createDataFrame([("1", "Boston"), ("3", "Austin"), ("2", None), (None, "Dallas")], "id string, city string").selectExpr(
+        "*", "'u' AS listing_url", "1L AS scrape_id").write.parquet(f"{tmp_path}/listings.parquet")
+    audit = windows.run_stream_top_city_audit(spark, str(tmp_path))
+    assert "parseJson" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in audit.collect()] == [(START, "2018-01", "Boston", 2)]
