current_city_popularity: parse each review message once

Symptom: Counting reviews over the dump and the feed spent most of its CPU time on the feed, which has a tenth of the rows read.
Evidence: Filters on decoded columns, also those that joins add, were moved down to the payloads with a copy of the JSON parse for every use. One stage of 151,515 messages took 35 of 42 CPU seconds.
Fix: The four decoded columns that the report needs are stored first, and the filters work on the stored columns.
Effect: at 1 GB of input CPU 942 -> 383 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 63 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3585 -> 1047 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.14 GB, longest task 166 -> 27 s, peak JVM execution memory of a task 1482 -> 1482 MB; with hot keys, at 1 GB of input CPU 831 -> 353 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,6 +9,7 @@ from staylens.functions.dates import month_key
 from staylens.functions.feeds import decode_messages, decode_review_messages
 from staylens.functions.ids import digit_id
 from staylens.functions.money import money_to_decimal
+from staylens.llm.storage import stored
 from staylens.session import job_dir
 from staylens.sources.tables import Tables
 
@@ -67,5 +68,11 @@ def run_refresh_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_current_city_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per city and month over the dump and the feed.
+
+    The decoded messages are stored first, since Spark moves filters on decoded
+    columns down to the payloads, where they parse each of them many times.
+    """
     t = Tables(spark, root)
-    return current_city_popularity(t.reviews(), decode_review_messages(t.review_feed()).where("ok"), t.listings())
+    messages = stored(decode_review_messages(t.review_feed()).select("ok", "listing_id", "id", "date"))
+    return current_city_popularity(t.reviews(), messages.where("ok"), t.listings())

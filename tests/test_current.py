@@ -50,6 +50,24 @@ def test_each_review_counts_once_over_dump_and_feed(spark):
     assert {(r.n, r.from_feed) for r in without.collect()} == {(1, 0)}
 
 
+def test_popularity_parses_each_message_once(spark, tmp_path):
+    payloads = ['{"listing_id": 1, "id": 10, "date": "2018-01-05"}', '{"listing_id": 1, "id": 11, "date": "2018-01-05"}',  # made up
+                '{"listing_id": 1, "id": 11, "date": "2018-01-05"}', '{"listing_id": 2, "id": 12, "date": "2018-01-05"}',
+                '{"listing_id": 1, "id": null, "date": "2018-01-05"}', '{"listing_id": 1, "id": "13", "date": "2018-01-05"}',
+                '{"listing_id": 1, "id": 14, "date": "2018-02-30"}', '{"listing_id": "1", "id": 15, "date": "2018-01-05"}',
+                '{"listing_id": null, "id": 16, "date": "2018-01-05"}', '{"listing_id": 9, "id": 17}', "junk", "", None]
+    feed(spark, payloads).write.parquet(f"{tmp_path}/review_feed.parquet")
+    spark.createDataFrame([(1, 10, "2018-01-05"), (1, 10, "2018-01-05"), (1, 18, None), (None, 19, "2018-01-05")],
+                          "listing_id long, id long, date string").write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("1", "Austin"), ("2", None), (None, "Dallas")], "id string, city string").write.parquet(
+        f"{tmp_path}/listings.parquet")
+    got = current.run_current_city_popularity(spark, str(tmp_path))
+    assert "parseJson" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, got.collect()), key=repr) == [("Austin", "2018-01", 2, 1), (None, "2018-01", 1, 1)]
+    feed(spark, ["junk"]).limit(0).write.mode("overwrite").parquet(f"{tmp_path}/review_feed.parquet")
+    assert list(map(tuple, current.run_current_city_popularity(spark, str(tmp_path)).collect())) == [("Austin", "2018-01", 1, 0)]
+
+
 def test_every_calendar_row_is_kept_or_replaced(spark, sf001, odd):
     for root in (sf001, odd):
         got = current.run_refresh_calendar(spark, root)
