stream_top_city_audit: rank the audited leaders once

Symptom: The audit counted and ranked all review messages twice.
Evidence: The comparison with the streaming table and the returned report each ran the whole plan, with its shuffles and two windows.
Fix: The report, one row per window and month, is stored once; the comparison and the caller read it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 536 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5493 -> 1025 s, shuffle 0.47 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.68 GB, longest task 132 -> 19 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1348 -> 544 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -130,9 +130,10 @@ def audit_leaders(spark: SparkSession, reviews: DataFrame, listings: DataFrame,
     """The leader report in batch from all accepted reviews, however late they came.
 
     Windows and months where the streaming table ``leaders`` differs are
-    written to ``path``.
+    written to ``path``.  The report is stored, since the caller reads it after
+    the comparison.
     """
-    audit = jobs.running_leader_from_counts(jobs.city_month_window_updates(reviews, listings))
+    audit = stored(jobs.running_leader_from_counts(jobs.city_month_window_updates(reviews, listings)))
     jobs.leader_differences(audit, leaders).write.mode("overwrite").parquet(path)
     return audit
 

@@ -99,7 +99,7 @@ def test_result_tables_keep_few_folders(spark, tmp_path):
     assert folders(tmp_path / "windows") <= 2 + 8 + 26 // 4
 
 
-def test_audit_parses_each_message_once(spark, tmp_path):
+def test_audit_parses_and_ranks_once(spark, tmp_path):
     payloads = ['{"listing_id": 1, "date": "2018-01-05"}', '{"listing_id": 1, "date": "2018-01-05"}',  # made up for the test
                 '{"listing_id": 3, "date": "2018-01-06"}', '{"listing_id": 2, "date": "2018-01-06"}',
                 '{"listing_id": 1, "date": "2018-02-30"}', '{"listing_id": 1, "date": null}', '{"listing_id": 9, "date": "2018-01-05"}',
@@ -108,5 +108,6 @@ def test_audit_parses_each_message_once(spark, tmp_path):
     spark.createDataFrame([("1", "Boston"), ("3", "Austin"), ("2", None), (None, "Dallas")], "id string, city string").selectExpr(
         "*", "'u' AS listing_url", "1L AS scrape_id").write.parquet(f"{tmp_path}/listings.parquet")
     audit = windows.run_stream_top_city_audit(spark, str(tmp_path))
-    assert "parseJson" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" not in plan and "Window" not in plan
     assert [tuple(r) for r in audit.collect()] == [(START, "2018-01", "Boston", 2)]
